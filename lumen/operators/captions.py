@@ -86,7 +86,7 @@ def encode_tokens(df: DataFrame, vocab: DataFrame, column: str = "tokens", out:
         if lookup is None:
             ids = F.transform(F.col(column), lambda t: F.lit(size).cast("long"))
         else:
-            ids = F.transform(F.col(column), lambda t: F.coalesce(F.element_at(lookup, t), F.lit(size)).cast("long"))
+            ids = F.transform(F.col(column), lambda t: F.coalesce(F.try_element_at(lookup, t), F.lit(size)).cast("long"))
         return df.withColumn(out, ids)
     exploded = df.select(key, F.posexplode(column).alias("_pos", "word"))
     joined = exploded.join(vocab.select("word", "word_id"), "word", "left").select(
@@ -123,7 +123,7 @@ def shard_rows(df: DataFrame, key: str, shards: dict[str, int] = SHARDS, seed: i
     shuffled = df.withColumn("_shuffle", F.sha1(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))))
     placed = with_positions(shuffled, [F.col("_shuffle"), F.col(key)], by=["split"], name="_spos")
     count_of = F.create_map(*[x for k, v in shards.items() for x in (F.lit(k), F.lit(v))])
-    return placed.withColumn("shard", F.pmod(F.col("_spos"), F.element_at(count_of, F.col("split"))).cast("int")).drop(
+    return placed.withColumn("shard", F.pmod(F.col("_spos"), F.try_element_at(count_of, F.col("split"))).cast("int")).drop(
         "_shuffle", "_spos"
     )
 
