@@ -16,7 +16,7 @@ def uniform(seed: int, *keys: str | Column) -> Column:
     """A value in [0, 1) from the seed and keys: 53 bits of xxhash64."""
     cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     h = F.xxhash64(F.lit(int(seed)), *cols)
-    return F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / F.lit(_TWO_53)
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_TWO_53)
 
 
 def keep_with_probability(p: float, seed: int, *keys: str | Column) -> Column:
