@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lumen.functions.paths import file_stem
 
@@ -182,3 +183,58 @@ def image_tag_answers(parsed: DataFrame, photos: DataFrame, tags: DataFrame) ->
         F.array_contains(tag_list, F.col("contains"))
     )
     return out.select("request_id", "image", "photo_id", "contains", has.alias("has_tag"), tag_list.alias("tags"))
+
+
+# ---------------------------------------------------------------- per-session sequences
+
+
+def sessionize(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Conversations per session: a new one starts when the gap to the previous request exceeds
+    ``gap_minutes`` (exactly the gap continues it). Requests are ordered by event_ts, then
+    request_id; retries of a request count once.
+
+    Returns ``session_id, start_ts, end_ts, requests, intents`` (distinct non-null, ascending).
+    """
+    once = requests.where(F.col("event_ts").isNotNull()).groupBy("request_id").agg(
+        F.min_by(F.struct("session_id", "event_ts", "intent"), F.col("received_at")).alias("_r")
+    ).select("request_id", "_r.session_id", "_r.event_ts", "_r.intent")
+    w = Window.partitionBy("session_id").orderBy("event_ts", "request_id")
+    gap = F.unix_micros("event_ts") - F.unix_micros(F.lag("event_ts").over(w))
+    new = F.when(F.lag("event_ts").over(w).isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0)
+    numbered = once.withColumn("_new", new).withColumn("_conv", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("session_id", "_conv").agg(
+        F.min("event_ts").alias("start_ts"),
+        F.max("event_ts").alias("end_ts"),
+        F.count("*").alias("requests"),
+        F.array_sort(F.collect_set("intent")).alias("intents"),
+    ).drop("_conv")
+
+
+def latest_display(replies: DataFrame) -> DataFrame:
+    """Per session, the state set by its last reply (event_ts with NULL first, then request_id)."""
+    order = F.struct(F.col("event_ts").isNotNull().alias("a"), F.col("event_ts").alias("t"), F.col("request_id").alias("r"))
+    latest = replies.groupBy("session_id").agg(F.max_by(F.struct("gallery", "event_ts", "request_id"), order).alias("_s"))
+    return latest.select(
+        "session_id", F.col("_s.gallery").alias("gallery"), F.col("_s.event_ts").alias("updated_ts"), F.col("_s.request_id").alias("request_id")
+    )
+
+
+def display_feed(replies: DataFrame) -> DataFrame:
+    """Per session, the gallery updates pushed to the screen: non-empty states that differ from
+    the last one pushed. A clear pushes nothing and does not reset that memory."""
+    once = replies.dropDuplicates(["request_id"]).where(~F.col("cleared") & F.col("gallery").isNotNull())
+    w = Window.partitionBy("session_id").orderBy(F.col("event_ts").asc_nulls_first(), "request_id")
+    prev = F.lag("gallery").over(w)
+    emitted = once.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("gallery")))
+    w2 = Window.partitionBy("session_id").orderBy(F.col("event_ts").asc_nulls_first(), "request_id")
+    return emitted.select(
+        "session_id", F.row_number().over(w2).cast("long").alias("seq"), "event_ts", "request_id", "gallery"
+    )
+
+
+def hourly_counts(parsed: DataFrame) -> DataFrame:
+    """Requests and distinct sessions per UTC hour of event time and intent (retries once)."""
+    once = parsed.where(F.col("event_ts").isNotNull()).dropDuplicates(["request_id"])
+    return once.groupBy(F.window("event_ts", "1 hour").alias("w"), "intent").agg(
+        F.count("*").alias("requests"), F.countDistinct("session_id").alias("sessions")
+    ).select(F.col("w.start").alias("window_start"), "intent", "requests", "sessions")

@@ -1,0 +1,6 @@
+"""Streaming jobs, each taking ``(spark, tables_dir)``; see ``lumen.streaming``."""
+
+from lumen.streaming.chat import chat_sessions, display_feed, display_latest_state, hourly_intent_counts
+from lumen.streaming.uploads import upload_scores_batch, upload_scoring_stream
+
+__all__ = ["chat_sessions", "display_feed", "display_latest_state", "hourly_intent_counts", "upload_scores_batch", "upload_scoring_stream"]
