@@ -79,3 +79,45 @@ def input_fingerprint(spark: SparkSession, paths: list[str], *params: object) ->
             parts.append(p)
     parts.extend(repr(x) for x in params)
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable in Python workers (pandas UDFs refer to it by name).
+
+    The package is zipped once into the shared folder and added with ``addPyFile``, as
+    ``--py-files`` would; executors that already have it installed are unaffected.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    files = []
+    for dirpath, _, names in os.walk(pkg):
+        files.extend(os.path.join(dirpath, n) for n in names if n.endswith(".py") or n.endswith(".sql"))
+    files.sort()
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for f in files:
+            info = zipfile.ZipInfo(os.path.join("lumen", os.path.relpath(f, pkg)), date_time=(2020, 1, 1, 0, 0, 0))
+            with open(f, "rb") as fh:
+                z.writestr(info, fh.read())
+    data = buf.getvalue()
+    target = f"{shared_root(spark)}/lumen-py/lumen-{hashlib.sha1(data).hexdigest()[:12]}.zip"
+    jvm = sc._jvm
+    hconf = spark._jsparkSession.sessionState().newHadoopConf()
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(hconf)
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

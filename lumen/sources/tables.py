@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lumen.session import ship_package
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -11,6 +13,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``; column pruning and filters reach the scan."""
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -21,6 +24,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     table's file by name. New files dropped there under the same name pattern
     (``name*.parquet``) arrive as new micro-batches.
     """
+    ship_package(spark)
     schema = read_table(spark, tables_dir, name).schema
     reader = (
         spark.readStream.format("parquet")

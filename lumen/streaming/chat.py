@@ -2,77 +2,116 @@
 
 Each job reads the request log as a file stream, runs until it has caught up, and
 returns the final answer, which equals the batch answer over all rows whatever the
-arrival order. Checkpoints live under the shared folder, so a restarted job resumes
-without repeating or losing rows.
+arrival order: a request_id belongs to its earliest received row even when that row
+arrives last. Checkpoints, stored rows and per-batch answers live under the shared
+folder, so a restarted job resumes without repeating or losing rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.operators import chat as ch
 from lumen.session import work_path
 from lumen.sources.tables import stream_table
-from lumen.streaming.sinks import batch_log_writer, read_latest, run_until_caught_up
-
-# lateness allowance of the hourly counts; rows later than this behind the newest event are dropped
-LATENESS = "48 hours"
+from lumen.streaming.sinks import read_latest, run_until_caught_up
 
+def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_table(spark, tables_dir, "chat_requests").select("request_id", "session_id", "received_at", "body")
 
-def _parsed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = stream_table(spark, tables_dir, "chat_requests")
-    return ch.parse_bodies(raw).where(F.col("reason").isNull())
 
-
-def _dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+def _dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, str]:
     import hashlib
 
     key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     base = work_path(spark, "streams", name, key)
-    return base + "/out", base + "/checkpoint"
+    return base + "/out", base + "/history", base + "/checkpoint"
+
+
+def _usable(raw: DataFrame) -> DataFrame:
+    """Parsed usable requests of deduplicated raw rows."""
+    parsed = ch.parse_bodies(raw)
+    return parsed.where(F.col("reason").isNull()).select(
+        "request_id", "session_id", "received_at", "event_ts", "intent", "query", "parameters"
+    )
+
+
+def _hour_key() -> Column:
+    """The UTC hour of a raw request's event time, read from its body (NULL when absent)."""
+    body_ts = F.try_to_timestamp(F.get_json_object(F.col("body"), "$.timestamp"))
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(body_ts) / hour) * hour)
+
+
+def incremental_batch(history: str, out: str, compute: Callable[[DataFrame], DataFrame], out_schema: str):
+    """foreachBatch body that keeps an exact answer per key under any arrival order.
+
+    The batch's raw rows are stored; every key touched by the batch, directly or through
+    a request_id it shares with stored rows, is recomputed from the stored rows after
+    folding each request_id to its earliest received row. Keys left without rows get a
+    tombstone, so the final read drops their old answer. A replayed batch overwrites its
+    own folders, so the log stays exactly-once.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
+        spark = batch.sparkSession
+        stored = spark.read.parquet(history).drop("batch")
+        fresh = spark.read.parquet(f"{history}/batch={batch_id}")
+        involved = stored.join(fresh.select("request_id").distinct(), "request_id", "left_semi")
+        keys = involved.select("_key").distinct()
+        rows = stored.join(keys, "_key", "left_semi")
+        candidates = stored.join(rows.select("request_id").distinct(), "request_id", "left_semi")
+        winners = ch.first_arrival(candidates).join(keys, "_key", "left_semi")
+        result = compute(winners)
+        done = result.select("_key").distinct()
+        tombs = keys.join(done, "_key", "left_anti")
+        cols = [c.split()[0] for c in out_schema.split(", ")]
+        filled = result.select("_key", *cols, F.lit(False).alias("_tomb"))
+        empty = tombs.select("_key", *[F.lit(None).cast(t).alias(c) for c, t in (x.split() for x in out_schema.split(", "))],
+                             F.lit(True).alias("_tomb"))
+        filled.unionByName(empty).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    return run
+
+
+def _run_incremental(spark, tables_dir, name, key: Column, compute, out_schema: str) -> DataFrame:
+    out, history, ckpt = _dirs(spark, tables_dir, name)
+    raw = _raw_stream(spark, tables_dir).withColumn("_key", key)
+    run_until_caught_up(raw.writeStream.foreachBatch(incremental_batch(history, out, compute, out_schema)), ckpt)
+    key_type = "timestamp" if name == "hourly_intent_counts" else "string"
+    latest = read_latest(spark, out, ["_key"], f"_key {key_type}, {out_schema}, _tomb boolean")
+    return latest.where(~F.col("_tomb")).drop("_key", "_tomb")
 
 
 LATEST_SCHEMA = "session_id string, gallery string, updated_ts timestamp, request_id string"
 
 
 def display_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per session, the latest gallery state (NULL after a clear), kept by a streaming aggregate."""
-    out, ckpt = _dirs(spark, tables_dir, "display_latest_state")
-    replies = ch.gallery_replies(_parsed_stream(spark, tables_dir))
-    latest = ch.latest_display(replies)
-    run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(batch_log_writer(out)), ckpt)
-    return read_latest(spark, out, ["session_id"], LATEST_SCHEMA)
+    """Per session, the latest gallery state (NULL after a clear)."""
+
+    def compute(raw: DataFrame) -> DataFrame:
+        return ch.latest_display(ch.gallery_replies(_usable(raw))).withColumn("_key", F.col("session_id"))
+
+    return _run_incremental(spark, tables_dir, "display_latest_state", F.col("session_id"), compute, LATEST_SCHEMA)
 
 
 HOURLY_SCHEMA = "window_start timestamp, intent string, requests bigint, sessions bigint"
 
 
-def hourly_intent_counts(spark: SparkSession, tables_dir: str, lateness: str = LATENESS) -> DataFrame:
-    """Requests and distinct sessions per event hour and intent, retries counted once.
+def hourly_intent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct sessions per UTC event hour and intent, retries counted once.
 
-    The watermark bounds both the deduplication state and the open windows.
+    Each micro-batch recomputes only the hours it touches.
     """
-    out, ckpt = _dirs(spark, tables_dir, "hourly_intent_counts")
-    parsed = _parsed_stream(spark, tables_dir).where(F.col("event_ts").isNotNull())
-    once = parsed.withWatermark("event_ts", lateness).dropDuplicates(["request_id", "event_ts"])
-    counts = once.groupBy(F.window("event_ts", "1 hour").alias("w"), "intent").agg(
-        F.count("*").alias("requests"), F.collect_set("session_id").alias("_s")
-    ).select(F.col("w.start").alias("window_start"), "intent", "requests", F.size("_s").cast("long").alias("sessions"))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(out)), ckpt)
-    return read_latest(spark, out, ["window_start", "intent"], HOURLY_SCHEMA)
 
+    def compute(raw: DataFrame) -> DataFrame:
+        return ch.hourly_counts(_usable(raw)).withColumn("_key", F.col("window_start"))
 
-def _recompute_touched(spark: SparkSession, history: str, out: str, compute, key: str = "session_id"):
-    """foreachBatch body: store the batch's rows, then recompute the answer of every key it touched."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
-        touched = batch.select(key).distinct()
-        rows = batch.sparkSession.read.parquet(history).drop("batch").join(touched, key, "left_semi")
-        compute(rows).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    return run
+    return _run_incremental(spark, tables_dir, "hourly_intent_counts", _hour_key(), compute, HOURLY_SCHEMA)
 
 
 SESSION_SCHEMA = "session_id string, start_ts timestamp, end_ts timestamp, requests bigint, intents array<string>"
@@ -81,17 +120,14 @@ SESSION_SCHEMA = "session_id string, start_ts timestamp, end_ts timestamp, reque
 def chat_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Conversations per chat session split by more than 30 minutes of silence.
 
-    A late request can join or split conversations, so each micro-batch stores its rows
-    and recomputes the conversations of the sessions it touched.
+    A late request can join or split conversations, so the sessions a batch touches
+    are recomputed from their stored requests.
     """
-    out, ckpt = _dirs(spark, tables_dir, "chat_sessions")
-    history = out.rsplit("/", 1)[0] + "/history"
-    rows = _parsed_stream(spark, tables_dir).where(F.col("event_ts").isNotNull()).select(
-        "request_id", "session_id", "received_at", "event_ts", "intent"
-    )
-    body = _recompute_touched(spark, history, out, lambda r: ch.sessionize(r, gap_minutes))
-    run_until_caught_up(rows.writeStream.foreachBatch(body), ckpt)
-    return read_latest(spark, out, ["session_id"], SESSION_SCHEMA)
+
+    def compute(raw: DataFrame) -> DataFrame:
+        return ch.sessionize(_usable(raw), gap_minutes).withColumn("_key", F.col("session_id"))
+
+    return _run_incremental(spark, tables_dir, "chat_sessions", F.col("session_id"), compute, SESSION_SCHEMA)
 
 
 FEED_SCHEMA = "session_id string, seq bigint, event_ts timestamp, request_id string, gallery string"
@@ -100,15 +136,14 @@ FEED_SCHEMA = "session_id string, seq bigint, event_ts timestamp, request_id str
 def display_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session, the gallery updates pushed to the screen (non-empty changes only).
 
-    A late reply can change later emissions, so each micro-batch recomputes the feed of
-    the sessions it touched from their stored replies.
+    A late reply can change later emissions, so the feeds of the sessions a batch
+    touches are recomputed from their stored replies.
     """
-    out, ckpt = _dirs(spark, tables_dir, "display_feed")
-    history = out.rsplit("/", 1)[0] + "/history"
-    replies = ch.gallery_replies(_parsed_stream(spark, tables_dir))
-    body = _recompute_touched(spark, history, out, ch.display_feed)
-    run_until_caught_up(replies.writeStream.foreachBatch(body), ckpt)
-    return read_latest(spark, out, ["session_id"], FEED_SCHEMA)
+
+    def compute(raw: DataFrame) -> DataFrame:
+        return ch.display_feed(ch.gallery_replies(_usable(raw))).withColumn("_key", F.col("session_id"))
+
+    return _run_incremental(spark, tables_dir, "display_feed", F.col("session_id"), compute, FEED_SCHEMA)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), batch answers
