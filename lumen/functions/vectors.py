@@ -97,35 +97,69 @@ def apply_transform(T: np.ndarray, pts: np.ndarray) -> np.ndarray:
     return h[:, :2] / w
 
 
+def _affine_batch(src: np.ndarray, dst: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Affine maps (T, 2, 3) from point triples; ``ok`` marks non-degenerate triples."""
+    M = np.concatenate([src[picks], np.ones(picks.shape + (1,))], axis=2)  # (T, 3, 3)
+    D = dst[picks]  # (T, 3, 2)
+    det = np.linalg.det(M)
+    ok = np.abs(det) > 1e-9
+    sol = np.zeros((picks.shape[0], 3, 2))
+    if ok.any():
+        sol[ok] = np.linalg.solve(M[ok], D[ok])
+    return np.transpose(sol, (0, 2, 1)), ok
+
+
+def _homography_batch(src: np.ndarray, dst: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Homographies (T, 3, 3) from point quadruples by a batched direct linear transform."""
+    s = src[picks]
+    d = dst[picks]
+    x, y, u, v = s[..., 0], s[..., 1], d[..., 0], d[..., 1]
+    z, o = np.zeros_like(x), np.ones_like(x)
+    r1 = np.stack([-x, -y, -o, z, z, z, u * x, u * y, u], axis=-1)
+    r2 = np.stack([z, z, z, -x, -y, -o, v * x, v * y, v], axis=-1)
+    A = np.concatenate([r1, r2], axis=1)  # (T, 8, 9)
+    _, sv, vt = np.linalg.svd(A)
+    H = vt[:, -1, :].reshape(-1, 3, 3)
+    ok = (np.abs(H[:, 2, 2]) > 1e-12) & (sv[:, -1] > 1e-12 * np.maximum(sv[:, 0], 1e-300))
+    H[ok] = H[ok] / H[ok, 2, 2][:, None, None]
+    return H, ok
+
+
+def _residuals(T: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Distances (T, n) between each transform's image of src and dst."""
+    h = np.concatenate([src, np.ones((src.shape[0], 1))], axis=1)
+    p = np.einsum("tij,nj->tni", T, h)
+    if T.shape[1] == 3:
+        w = p[..., 2:3]
+        p = p[..., :2] / np.where(np.abs(w) < 1e-12, 1e-12, w)
+    return np.linalg.norm(p - dst[None], axis=2)
+
+
 def ransac(src: np.ndarray, dst: np.ndarray, model: str = "affine", tol: float = 5.0, trials: int = 1500, seed: int = 0):
     """The transform that most correspondences agree with, by seeded random sampling.
 
-    Returns (transform or None, inlier mask). The winner is refitted on its inliers.
-    All trials run; on equal inlier counts the earlier trial wins.
+    All ``trials`` hypotheses are solved and scored at once; on equal inlier counts the
+    earlier trial wins. The winner is refitted on its inliers when that keeps at least as
+    many. Returns (transform or None, inlier mask).
     """
     n = src.shape[0]
     need = 3 if model == "affine" else 4
-    fit = fit_affine if model == "affine" else fit_homography
     mask = np.zeros(n, dtype=bool)
     if n < need:
         return None, mask
     rng = np.random.default_rng(seed)
-    best_T, best_count = None, -1
-    for _ in range(trials):
-        pick = rng.choice(n, size=need, replace=False)
-        T = fit(src[pick], dst[pick])
-        if T is None:
-            continue
-        err = np.linalg.norm(apply_transform(T, src) - dst, axis=1)
-        inl = err < tol
-        c = int(inl.sum())
-        if c > best_count:
-            best_T, best_count, mask = T, c, inl
-    if best_T is None:
-        return None, np.zeros(n, dtype=bool)
+    picks = np.argsort(rng.random((trials, n)), axis=1)[:, :need]
+    Ts, ok = (_affine_batch if model == "affine" else _homography_batch)(src, dst, picks)
+    if not ok.any():
+        return None, mask
+    counts = np.where(ok, (_residuals(Ts, src, dst) < tol).sum(axis=1), -1)
+    best = int(np.argmax(counts))
+    T = Ts[best]
+    mask = _residuals(T[None], src, dst)[0] < tol
+    fit = fit_affine if model == "affine" else fit_homography
     refit = fit(src[mask], dst[mask])
     if refit is not None:
-        err = np.linalg.norm(apply_transform(refit, src) - dst, axis=1)
-        if int((err < tol).sum()) >= best_count:
-            best_T, mask = refit, err < tol
-    return best_T, mask
+        m2 = _residuals(refit[None], src, dst)[0] < tol
+        if m2.sum() >= mask.sum():
+            T, mask = refit, m2
+    return T, mask

@@ -268,7 +268,6 @@ def beam_search(
     max_len: int = 20,
     alpha: float = 0.0,
     key: str | None = None,
-    checkpoint_every: int = 3,
 ) -> DataFrame:
     """Best sequences for every item at once, by beam search over a transition table.
 
@@ -291,53 +290,41 @@ def beam_search(
         .where(F.col("_nrank") <= beam)
         .withColumn("_lp", F.log("p"))
     )
-    partial = items.select(
+    # one state table: partial and complete sequences of every item, flagged
+    state = items.select(
         "item_id", *keys, F.array(F.lit(start_id).cast("long")).alias("token_ids"),
-        F.lit(0.0).alias("logprob"), F.lit(1).alias("_rank"),
+        F.lit(0.0).alias("logprob"), F.lit(0.0).alias("score"), F.lit(False).alias("complete"),
+        F.lit(-1).alias("_step"), F.lit(1).alias("_rank"), F.lit(0).alias("_nrank"),
     )
-    complete = None
     for step in range(max_len - 1):
+        partial = state.where(~F.col("complete"))
         grown = (
             partial.withColumn("prev_id", F.element_at("token_ids", -1))
-            .join(top_next, [*keys, "prev_id"])
+            .join(top_next.withColumnRenamed("_nrank", "_n"), [*keys, "prev_id"])
             .select(
-                "item_id",
-                *keys,
+                "item_id", *keys,
                 F.concat("token_ids", F.array(F.col("next_id").cast("long"))).alias("token_ids"),
                 (F.col("logprob") + F.col("_lp")).alias("logprob"),
-                F.col("_rank").alias("_parent"),
-                "_nrank",
-                (F.col("next_id") == end_id).alias("_done"),
+                (F.col("next_id") == end_id).alias("complete"),
+                F.lit(step).alias("_step"), F.col("_rank").alias("_rank"), F.col("_n").alias("_nrank"),
             )
         )
-        done = grown.where("_done")
-        if alpha > 0:
-            done = done.withColumn("score", F.col("logprob") / F.pow(F.size("token_ids").cast("double"), F.lit(alpha)))
-        else:
-            done = done.withColumn("score", F.col("logprob"))
-        done = done.select("item_id", "token_ids", "logprob", "score", F.lit(step).alias("_step"), "_parent", "_nrank")
-        complete = done if complete is None else complete.unionByName(done)
+        length = F.size("token_ids").cast("double")
+        score = F.col("logprob") / F.pow(length, F.lit(alpha)) if alpha > 0 else F.col("logprob")
+        grown = grown.withColumn("score", F.when(F.col("complete"), score).otherwise(F.col("logprob")))
+        kept = state.where(F.col("complete")).unionByName(grown)
         # on equal scores the sequence found first stays: earlier step, better parent, likelier token
-        complete = _top_per(complete, ["item_id"], [F.col("score").desc(), "_step", "_parent", "_nrank"], beam)
-        partial = _top_per(
-            grown.where(~F.col("_done")), ["item_id"], [F.col("logprob").desc(), "_parent", "_nrank"], beam
-        )
-        partial = partial.withColumn(
-            "_rank",
-            F.row_number().over(Window.partitionBy("item_id").orderBy(F.col("logprob").desc(), "_parent", "_nrank")),
-        ).select("item_id", *keys, "token_ids", "logprob", "_rank")
-        if (step + 1) % checkpoint_every == 0:
-            partial = partial.checkpoint(eager=True)
-            complete = complete.checkpoint(eager=True)
-        if partial.isEmpty():
+        w = Window.partitionBy("item_id", "complete").orderBy(F.col("score").desc(), "_step", "_rank", "_nrank")
+        ranked = kept.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= beam)
+        state = ranked.withColumn(
+            "_rank", F.when(F.col("complete"), F.col("_rank")).otherwise(F.col("_pos"))
+        ).drop("_pos").checkpoint(eager=True)
+        if state.where(~F.col("complete")).isEmpty():
             break
-    partial_out = partial.select("item_id", "token_ids", "logprob", F.col("logprob").alias("score"), F.lit(False).alias("complete"))
-    if complete is None:
-        result = partial_out
-    else:
-        complete_out = complete.select("item_id", "token_ids", "logprob", "score", F.lit(True).alias("complete"))
-        has_complete = complete.select("item_id").distinct()
-        result = complete_out.unionByName(partial_out.join(has_complete, "item_id", "left_anti"))
+    done_items = state.where(F.col("complete")).select("item_id").distinct()
+    result = state.where(F.col("complete")).unionByName(
+        state.where(~F.col("complete")).join(done_items, "item_id", "left_anti")
+    )
     w = Window.partitionBy("item_id").orderBy(F.col("score").desc(), F.col("token_ids"))
     return result.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "item_id", "rank", "token_ids", "logprob", "score", "complete"

@@ -8,6 +8,7 @@ by the jobs that read it.
 from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -155,7 +156,7 @@ def caption_token_vectors(spark: SparkSession, tables_dir: str, size: int = 32,
     dataset, _ = caption_dataset(spark, tables_dir)
     train = dataset.where(F.col("split") == "train").select("tokens")
     model = Word2Vec(vectorSize=size, minCount=2, seed=seed, inputCol="tokens", outputCol="_v", maxIter=1).fit(train)
-    vectors = model.getVectors().select("word", F.expr("vector_to_array(vector)").alias("vec"))
+    vectors = model.getVectors().select("word", vector_to_array(F.col("vector")).alias("vec"))
     exploded = dataset.select("caption_id", F.posexplode("tokens").alias("_pos", "word"))
     zero = F.array_repeat(F.lit(0.0), size)
     joined = exploded.join(vectors, "word", "left").select("caption_id", "_pos", F.coalesce("vec", zero).alias("vec"))

@@ -25,7 +25,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     (``name*.parquet``) arrive as new micro-batches.
     """
     ship_package(spark)
-    schema = read_table(spark, tables_dir, name).schema
+    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir.rstrip("/")).schema
     reader = (
         spark.readStream.format("parquet")
         .schema(schema)
