@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lumen.functions.draws import uniform
 from lumen.functions.ordering import with_positions
@@ -198,3 +203,62 @@ def confusion_counts(pred: DataFrame, labels: list[str], actual: str = "label",
     acc = totals.select(F.when(F.col("_all") > 0, F.col("_hit") / F.col("_all")).alias("accuracy"))
     cells = grid.join(counts, [actual, predicted], "left").select(actual, predicted, F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     return cells.withColumn("accuracy", F.lit(acc.first()["accuracy"]).cast("double"))
+
+
+# ---------------------------------------------------------------- approximate nearest neighbours
+
+
+def approx_neighbors(rows: DataFrame, k: int = 5, tables: int = 8, chunk: int = 256, seed: int = 0,
+                     key: str = "path", vector: str = "embedding") -> DataFrame:
+    """Approximate k nearest other rows by Euclidean distance: ``key, rank, neighbor, distance``.
+
+    For each of ``tables`` random hyperplane hashes the rows fall into buckets of about
+    ``chunk`` rows; inside a bucket they are ordered along one more random direction and
+    cut into groups of at most ``chunk`` consecutive rows. Exact distances are computed
+    inside each group in one numpy batch, so no pair is ever a row and no group exceeds
+    ``chunk``. Candidates from all tables are merged and the k closest kept; every
+    returned distance is exact.
+    """
+    spark = rows.sparkSession
+    n = rows.count()
+    width = len(rows.select(vector).first()[0]) if n else 0
+    if n < 2 or width == 0:
+        return spark.createDataFrame([], f"{key} string, rank int, neighbor string, distance double")
+    bits = max(0, math.ceil(math.log2(max(n / chunk, 1.0))))
+    rng = np.random.default_rng(seed)
+    planes = rng.normal(size=(tables, bits + 1, width))
+
+    @F.pandas_udf("array<struct<t:int,b:long,p:double>>")
+    def hashes(vecs: pd.Series) -> pd.Series:
+        X = np.stack([np.asarray(v, dtype=np.float64) for v in vecs]) if len(vecs) else np.zeros((0, width))
+        proj = np.einsum("td,nd->nt", planes.reshape(-1, width), X).reshape(len(vecs), tables, bits + 1)
+        weights = (1 << np.arange(bits)).astype(np.int64)
+        buckets = ((proj[:, :, :bits] > 0).astype(np.int64) * weights).sum(axis=2) if bits else np.zeros((len(vecs), tables), dtype=np.int64)
+        return pd.Series([[{"t": t, "b": int(buckets[i, t]), "p": float(proj[i, t, bits])} for t in range(tables)] for i in range(len(vecs))])
+
+    hashed = rows.select(key, vector, F.explode(hashes(F.col(vector))).alias("_h")).select(
+        key, vector, F.col("_h.t").alias("_t"), F.col("_h.b").alias("_b"), F.col("_h.p").alias("_p")
+    )
+    placed = with_positions(hashed, [F.col("_p"), F.col(key)], by=["_t", "_b"], name="_pos")
+    grouped = placed.withColumn("_c", F.floor(F.col("_pos") / chunk))
+
+    out_schema = f"{key} string, neighbor string, distance double"
+
+    def knn(g: pd.DataFrame) -> pd.DataFrame:
+        if len(g) < 2:
+            return pd.DataFrame({key: pd.Series([], dtype=object), "neighbor": pd.Series([], dtype=object), "distance": pd.Series([], dtype="float64")})
+        X = np.stack([np.asarray(v, dtype=np.float64) for v in g[vector]])
+        d = X[:, None, :] - X[None, :, :]
+        dist = np.sqrt(np.einsum("ijk,ijk->ij", d, d))
+        np.fill_diagonal(dist, np.inf)
+        m = min(k, len(g) - 1)
+        idx = np.argsort(dist, axis=1, kind="stable")[:, :m]
+        names = g[key].to_numpy()
+        rows_i = np.repeat(np.arange(len(g)), m)
+        cols_i = idx.ravel()
+        return pd.DataFrame({key: names[rows_i], "neighbor": names[cols_i], "distance": dist[rows_i, cols_i]})
+
+    cands = grouped.groupBy("_t", "_b", "_c").applyInPandas(knn, out_schema)
+    best = cands.groupBy(key, "neighbor").agg(F.min("distance").alias("distance"))
+    w = Window.partitionBy(key).orderBy("distance", "neighbor")
+    return best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(key, "rank", "neighbor", "distance")
