@@ -70,6 +70,15 @@ def caption_dataset_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dataset
 
 
+def caption_dataset_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captions left out of the dataset, with the reason: 'no_text' or 'no_photo'."""
+    captions = read_table(spark, tables_dir, "captions")
+    photos = read_table(spark, tables_dir, "photos").select(F.col("photo_id").alias("image_id"), F.lit(True).alias("_p"))
+    joined = captions.join(photos, "image_id", "left")
+    reason = F.when(F.col("raw").isNull(), F.lit("no_text")).when(F.col("_p").isNull(), F.lit("no_photo"))
+    return joined.select("caption_id", "image_id", "filename", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def caption_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of training captions seen at least twice: ``word, n, word_id``."""
     _, vocab = caption_dataset(spark, tables_dir)
