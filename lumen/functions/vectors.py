@@ -44,21 +44,27 @@ def nearest_rows(X: np.ndarray, C: np.ndarray, tol: float = 1e-9) -> tuple[np.nd
 def ratio_matches(A: np.ndarray, B: np.ndarray, ratio: float = 0.8) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Rows of A whose nearest row of B is closer than ``ratio`` × the second nearest (Euclidean).
 
-    Returns (index in A, index in B of the nearest, nearest distance, second distance).
-    With fewer than two rows in B nothing matches.
+    Candidates are ranked with one matrix product; the three closest per row are then
+    re-measured from differences, so the two distances compared are exact (for integer
+    descriptors the product itself is exact). Returns (index in A, index in B of the
+    nearest, nearest distance, second distance). With fewer than two rows in B nothing matches.
     """
     A = np.asarray(A, dtype=np.float64)
     B = np.asarray(B, dtype=np.float64)
     empty = (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0),) * 2
     if A.shape[0] == 0 or B.shape[0] < 2:
         return empty
-    d = np.sqrt(_exact_sq(A, B))
-    order = np.argsort(d, axis=1, kind="stable")[:, :2]
+    approx = np.einsum("ij,ij->i", A, A)[:, None] - 2.0 * (A @ B.T) + np.einsum("ij,ij->i", B, B)[None, :]
+    m = min(3, B.shape[0])
+    cand = np.argpartition(approx, m - 1, axis=1)[:, :m]
+    diff = A[:, None, :] - B[cand]
+    exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+    order = np.lexsort((cand, exact), axis=1)[:, :2]
     rows = np.arange(A.shape[0])
-    d1 = d[rows, order[:, 0]]
-    d2 = d[rows, order[:, 1]]
+    first, second = order[:, 0], order[:, 1]
+    d1, d2 = exact[rows, first], exact[rows, second]
     keep = d1 < ratio * d2
-    return rows[keep], order[keep, 0], d1[keep], d2[keep]
+    return rows[keep], cand[rows, first][keep], d1[keep], d2[keep]
 
 
 def fit_affine(src: np.ndarray, dst: np.ndarray) -> np.ndarray | None:

@@ -73,8 +73,9 @@ def build_vocabulary(tokens: DataFrame, column: str = "tokens", min_count: int =
     return ranked.select("word", "n", F.col("word_id").cast("int").alias("word_id"))
 
 
-# vocabularies up to this size are applied as an in-plan map; larger ones by a join
-VOCAB_MAP_LIMIT = 200_000
+# vocabularies up to this size travel with each task as a map (no shuffle of tokens);
+# larger ones are joined to the exploded tokens instead
+VOCAB_MAP_LIMIT = 50_000
 
 
 def encode_tokens(df: DataFrame, vocab: DataFrame, column: str = "tokens", out: str = "token_ids", key: str = "caption_id") -> DataFrame:

@@ -195,8 +195,9 @@ def nearest_centroid(rows: DataFrame, centroids: list[tuple[str, list[float]]])
 
 def confusion_counts(pred: DataFrame, labels: list[str], actual: str = "label", predicted: str = "predicted") -> DataFrame:
     """``label, predicted, n, accuracy`` over the grid of ``labels`` (zero cells included)."""
-    spark = pred.sparkSession
-    grid = spark.createDataFrame([(a, b) for a in labels for b in labels], f"{actual} string, {predicted} string")
+    from lumen.operators.models import label_grid
+
+    grid = label_grid(pred.sparkSession, labels, actual, predicted)
     inside = pred.where(F.col(actual).isin(*labels)) if labels else pred.limit(0)
     counts = inside.groupBy(actual, predicted).agg(F.count("*").alias("n"))
     totals = inside.agg(F.count("*").alias("_all"), F.sum((F.col(actual) == F.col(predicted)).cast("long")).alias("_hit"))

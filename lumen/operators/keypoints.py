@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from lumen.functions.partitions import spread
 from lumen.functions.vectors import nearest_rows
 
 WIDTH = 128
@@ -117,7 +118,7 @@ def assign_words(df: DataFrame, centers: list[list[float]], column: str = "descr
         idx, dist = nearest_rows(X, C)
         return pd.DataFrame({"word_id": idx.astype("int32"), "sq_dist": dist})
 
-    return df.withColumn("_w", nearest(F.col(column))).withColumn("word_id", F.col("_w.word_id")).withColumn(
+    return spread(df).withColumn("_w", nearest(F.col(column))).withColumn("word_id", F.col("_w.word_id")).withColumn(
         "sq_dist", F.col("_w.sq_dist")
     ).drop("_w")
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.functions.draws import uniform
+from lumen.functions.partitions import spread
 
 MODEL_TYPES = {
     "logistic": LogisticRegressionModel,
@@ -108,7 +109,12 @@ def fit_mlp(train: DataFrame, n_in: int, n_classes: int, hidden: int = 32, featu
             label: str = "label_index", max_iter: int = 100, seed: int = 7) -> MultilayerPerceptronClassificationModel:
     mlp = MultilayerPerceptronClassifier(featuresCol=features, labelCol=label, layers=[n_in, hidden, n_classes],
                                          maxIter=max_iter, seed=seed, blockSize=128)
-    return mlp.fit(train)
+    # the features come from Python batches; keep them for the optimiser's passes
+    data = spread(train.select(features, label)).persist()
+    try:
+        return mlp.fit(data)
+    finally:
+        data.unpersist()
 
 
 def fit_tree(train: DataFrame, impurity: str = "gini", depth: int = 5, bins: int = 32, features: str = "features_vec",
@@ -127,7 +133,8 @@ def tune_tree(train: DataFrame, features: str = "features_vec", label: str = "la
     dt = DecisionTreeClassifier(featuresCol=features, labelCol=label, maxBins=bins, seed=seed)
     grid = ParamGridBuilder().addGrid(dt.impurity, ["gini", "entropy"]).addGrid(dt.maxDepth, [3, 4, 5, 6]).build()
     evaluator = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
-    tvs = TrainValidationSplit(estimator=dt, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=train_ratio, seed=seed)
+    tvs = TrainValidationSplit(estimator=dt, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=train_ratio, seed=seed,
+                               parallelism=4)
     fitted = tvs.fit(train)
     report = [(pm[dt.impurity], int(pm[dt.maxDepth]), 1.0 - float(m)) for pm, m in zip(grid, fitted.validationMetrics)]
     return fitted.bestModel, report
@@ -184,10 +191,19 @@ def classification_metrics(pred: DataFrame, label: str = "label", predicted: str
     return m.withColumn("error_rate", 1.0 - F.col("accuracy"))
 
 
+def label_grid(spark: SparkSession, labels: list[str], first: str = "label", second: str = "predicted") -> DataFrame:
+    """Every (label, label) pair, generated by the executors from one index range."""
+    k = len(labels)
+    names = F.array(*[F.lit(x) for x in labels]) if labels else F.array().cast("array<string>")
+    cells = spark.range(k * k)
+    return cells.select(
+        F.get(names, (F.col("id") / k).cast("int")).alias(first), F.get(names, F.pmod(F.col("id"), F.lit(k)).cast("int")).alias(second)
+    )
+
+
 def confusion(pred: DataFrame, labels: list[str], label: str = "label", predicted: str = "predicted") -> DataFrame:
     """Counts by actual and predicted label over the label grid, zero cells included."""
-    spark = pred.sparkSession
-    grid = spark.createDataFrame([(a, b) for a in labels for b in labels], f"{label} string, {predicted} string")
+    grid = label_grid(pred.sparkSession, labels, label, predicted)
     counts = pred.groupBy(label, predicted).agg(F.count("*").alias("n"))
     return grid.join(counts, [label, predicted], "left").select(label, predicted, F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 

@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, StructField, StructType
 
 from lumen.functions import images as im
+from lumen.functions.partitions import spread
 from lumen.functions.paths import MAX_FILES_PER_CLASS, file_ext, hash_key, hash_split, label_from_path, sha1_mod_2_27
 
 IMAGE_TYPES = ("jpg", "jpeg", "png")
@@ -117,7 +118,7 @@ def grey_resized(size: int):
 
 def grey_pixel_vectors(photos: DataFrame) -> DataFrame:
     """``photo_id, label, width, height, features`` for every decodable photo."""
-    return photos.where(decodable()).select(
+    return spread(photos.where(decodable())).select(
         "photo_id",
         label_from_path("path").alias("label"),
         "width",
@@ -129,30 +130,32 @@ def grey_pixel_vectors(photos: DataFrame) -> DataFrame:
 def prepare_images(photos: DataFrame, resize: int = 346, crop: int = 299) -> DataFrame:
     """Scale to [0, 1], bilinear-resize to resize × resize, centre-crop crop × crop, rescale to [−1, 1].
 
-    Returns ``photo_id, label, height, width, channels (3), pixels array<float>`` row-major RGB.
+    Returns ``photo_id, label, height, width, channels (3), tensor binary``: the prepared
+    image as little-endian float32 values, row-major RGB, ready to feed a network. Only
+    the cropped window of the resized image is computed.
     """
 
-    @F.pandas_udf(ArrayType(FloatType()))
+    @F.pandas_udf(BinaryType())
     def prepare(pixels: pd.Series, width: pd.Series, height: pd.Series, channels: pd.Series) -> pd.Series:
         out = []
+        top = (resize - crop) // 2
         for p, w, h, c in zip(pixels, width, height, channels):
             img = im.as_array(p, w, h, c)
             if img is None:
                 out.append(None)
                 continue
             x = im.rgb(img) / 255.0
-            x = im.resize_bilinear(x, resize, resize)
-            x = im.crop_or_pad(x, crop, crop)
-            out.append(((x - 0.5) * 2.0).astype(np.float32).ravel())
+            x = im.resize_bilinear_window(x, resize, resize, top, top, crop, crop)
+            out.append(((x - 0.5) * 2.0).astype("<f4").tobytes())
         return pd.Series(out)
 
-    return photos.where(decodable()).select(
+    return spread(photos.where(decodable())).select(
         "photo_id",
         label_from_path("path").alias("label"),
         F.lit(crop).alias("height"),
         F.lit(crop).alias("width"),
         F.lit(3).alias("channels"),
-        prepare("pixels", "width", "height", "channels").alias("pixels"),
+        prepare("pixels", "width", "height", "channels").alias("tensor"),
     )
 
 
@@ -200,7 +203,7 @@ def augment_geometry(
             out.append(res)
         return pd.Series(out)
 
-    made = photos.where(decodable()).select(
+    made = spread(photos.where(decodable())).select(
         "photo_id", label_from_path("path").alias("label"), "height", "width",
         distort("photo_id", "pixels", "width", "height", "channels").alias("_copies"),
     )
@@ -244,7 +247,7 @@ def augment_color(photos: DataFrame, seed: int = 0) -> DataFrame:
             out.append(np.clip(x, 0.0, 1.0).astype(np.float32).ravel())
         return pd.Series(out)
 
-    return photos.where(decodable()).select(
+    return spread(photos.where(decodable())).select(
         "photo_id",
         label_from_path("path").alias("label"),
         F.when(F.pmod(F.col("photo_id"), F.lit(2)) == 0, F.lit("brightness,saturation,hue,contrast"))
@@ -281,7 +284,7 @@ def extract_descriptors(photos: DataFrame) -> DataFrame:
 
     The descriptor is a gradient-orientation histogram on a fixed grid; label is kept.
     """
-    kps = photos.where(decodable()).select(
+    kps = spread(photos.where(decodable())).select(
         F.col("photo_id").alias("item_id"),
         label_from_path("path").alias("label"),
         _grid_keypoints("pixels", "width", "height", "channels").alias("_kps"),
@@ -328,7 +331,7 @@ def embed_images(photos: DataFrame, model_factory=ProjectionEmbedder, model_key:
         vecs = iter(model.embed(np.array(rows)).astype(np.float32)) if rows else iter(())
         return pd.Series([next(vecs) if k else None for k in keep])
 
-    return photos.where(decodable()).select(
+    return spread(photos.where(decodable())).select(
         "photo_id", "path", label_from_path("path").alias("label"),
         embed("pixels", "width", "height", "channels").alias("embedding"),
     )

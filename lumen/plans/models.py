@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumen.functions.partitions import spread
 from lumen.functions.paths import label_from_path
 from lumen.operators import embeddings as em
 from lumen.operators import keypoints as kp
@@ -138,7 +139,7 @@ def softmax_embedding_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def pixel_features(photos: DataFrame, side: int = PIXEL_SIDE) -> DataFrame:
     """Decodable photos with label and grey values resized to side × side."""
-    return photos.where(ph.decodable()).select(
+    return spread(photos.where(ph.decodable())).select(
         "photo_id", label_from_path("path").alias("label"),
         ph.grey_resized(side)("pixels", "width", "height", "channels").alias("features"),
     )
@@ -157,7 +158,8 @@ def _pixel_parts(spark: SparkSession, tables_dir: str):
     if stage_exists(spark, path + "/labels"):
         model, labels = md.load_model(spark, path, "mlp")
     else:
-        model = md.fit_mlp(md.as_features(md.index_labels(train, labels), "features"), PIXEL_SIDE * PIXEL_SIDE, len(labels))
+        model = md.fit_mlp(md.as_features(md.index_labels(train, labels), "features"), PIXEL_SIDE * PIXEL_SIDE, len(labels),
+                           max_iter=50)
         md.save_model(model, labels, path, spark)
     held = md.as_features(feats.where(F.col("held_out")), "features")
     return md.score(model, held, labels), labels
