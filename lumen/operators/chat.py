@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lumen.functions.ordering import with_positions
 from lumen.functions.paths import file_stem
 
 # the parts of a webhook body the jobs use; _corrupt catches bodies that are not valid JSON
@@ -188,21 +189,48 @@ def image_tag_answers(parsed: DataFrame, photos: DataFrame, tags: DataFrame) ->
 # ---------------------------------------------------------------- per-session sequences
 
 
+def previous_in_order(df: DataFrame, key: str, order: list, cols: list[str], pos: str = "_pos") -> DataFrame:
+    """Add ``_prev_<col>`` for each of ``cols``: the values of the previous row of the same key
+    in ``order`` (NULL for a key's first row), and ``pos``, the row's global position.
+
+    Rows get global positions from range partitions, and each row meets its predecessor by
+    an equi-join on position, a unique key. A key holding a large share of the rows is
+    spread over many partitions instead of being sorted in one task.
+    """
+    placed = with_positions(df, [F.col(key), *order], name=pos)
+    prev = placed.select(
+        (F.col(pos) + 1).alias(pos), F.col(key).alias("_prev_key"), *[F.col(c).alias(f"_prev_{c}") for c in cols]
+    )
+    joined = placed.join(prev, pos, "left")
+    same = F.col("_prev_key").eqNullSafe(F.col(key))
+    return joined.select(
+        *placed.columns, *[F.when(same, F.col(f"_prev_{c}")).alias(f"_prev_{c}") for c in cols]
+    )
+
+
 def sessionize(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Conversations per session: a new one starts when the gap to the previous request exceeds
     ``gap_minutes`` (exactly the gap continues it). Requests are ordered by event_ts, then
     request_id; retries of a request count once.
 
     Returns ``session_id, start_ts, end_ts, requests, intents`` (distinct non-null, ascending).
+    A conversation's id is the number of conversation starts at or before its first row in
+    the global (session, time) order: the rank of each row among rows and starts together,
+    minus its rank among rows. No step groups a whole session into one task.
     """
     once = requests.where(F.col("event_ts").isNotNull()).groupBy("request_id").agg(
         F.min_by(F.struct("session_id", "event_ts", "intent"), F.col("received_at")).alias("_r")
     ).select("request_id", "_r.session_id", "_r.event_ts", "_r.intent")
-    w = Window.partitionBy("session_id").orderBy("event_ts", "request_id")
-    gap = F.unix_micros("event_ts") - F.unix_micros(F.lag("event_ts").over(w))
-    new = F.when(F.lag("event_ts").over(w).isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0)
-    numbered = once.withColumn("_new", new).withColumn("_conv", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("session_id", "_conv").agg(
+    order = [F.col("event_ts"), F.col("request_id")]
+    rows = previous_in_order(once, "session_id", order, ["event_ts"])
+    gap = F.unix_micros("event_ts") - F.unix_micros("_prev_event_ts")
+    starts = rows.where(F.col("_prev_event_ts").isNull() | (gap > F.lit(gap_minutes * 60_000_000)))
+    both = rows.select("_pos", F.lit(1).alias("_row")).unionByName(starts.select("_pos", F.lit(0).alias("_row")))
+    ranked = with_positions(both, [F.col("_pos"), F.col("_row")], name="_upos").where(F.col("_row") == 1)
+    conv = ranked.select("_pos", (F.col("_upos") - F.col("_pos")).alias("_conv"))
+    labelled = rows.join(conv, "_pos")
+    return labelled.groupBy("_conv").agg(
+        F.first("session_id").alias("session_id"),
         F.min("event_ts").alias("start_ts"),
         F.max("event_ts").alias("end_ts"),
         F.count("*").alias("requests"),
@@ -221,15 +249,18 @@ def latest_display(replies: DataFrame) -> DataFrame:
 
 def display_feed(replies: DataFrame) -> DataFrame:
     """Per session, the gallery updates pushed to the screen: non-empty states that differ from
-    the last one pushed. A clear pushes nothing and does not reset that memory."""
+    the last one pushed. A clear pushes nothing and does not reset that memory.
+
+    Replies are ordered by event_ts (NULL first), then request_id; the previous shown state
+    comes from a join on global position and the sequence number from per-session
+    positions, so a busy session is not sorted in one task.
+    """
     once = replies.dropDuplicates(["request_id"]).where(~F.col("cleared") & F.col("gallery").isNotNull())
-    w = Window.partitionBy("session_id").orderBy(F.col("event_ts").asc_nulls_first(), "request_id")
-    prev = F.lag("gallery").over(w)
-    emitted = once.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("gallery")))
-    w2 = Window.partitionBy("session_id").orderBy(F.col("event_ts").asc_nulls_first(), "request_id")
-    return emitted.select(
-        "session_id", F.row_number().over(w2).cast("long").alias("seq"), "event_ts", "request_id", "gallery"
-    )
+    order = [F.col("event_ts").asc_nulls_first(), F.col("request_id")]
+    rows = previous_in_order(once.select("session_id", "event_ts", "request_id", "gallery"), "session_id", order, ["gallery"])
+    emitted = rows.where(F.col("_prev_gallery").isNull() | (F.col("_prev_gallery") != F.col("gallery"))).drop("_pos", "_prev_gallery")
+    numbered = with_positions(emitted, order, by=["session_id"], name="_seq")
+    return numbered.select("session_id", (F.col("_seq") + 1).alias("seq"), "event_ts", "request_id", "gallery")
 
 
 def hourly_counts(parsed: DataFrame) -> DataFrame:
