@@ -54,9 +54,15 @@ def ratio_matches(A: np.ndarray, B: np.ndarray, ratio: float = 0.8) -> tuple[np.
     empty = (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0),) * 2
     if A.shape[0] == 0 or B.shape[0] < 2:
         return empty
-    approx = np.einsum("ij,ij->i", A, A)[:, None] - 2.0 * (A @ B.T) + np.einsum("ij,ij->i", B, B)[None, :]
     m = min(3, B.shape[0])
-    cand = np.argpartition(approx, m - 1, axis=1)[:, :m]
+    bb = np.einsum("ij,ij->i", B, B)[None, :]
+    # rank candidates in row chunks so one large frame never builds a huge matrix
+    step = max(1, 4_000_000 // max(1, B.shape[0]))
+    cand = np.empty((A.shape[0], m), dtype=np.int64)
+    for i in range(0, A.shape[0], step):
+        a = A[i : i + step]
+        approx = np.einsum("ij,ij->i", a, a)[:, None] - 2.0 * (a @ B.T) + bb
+        cand[i : i + step] = np.argpartition(approx, m - 1, axis=1)[:, :m]
     diff = A[:, None, :] - B[cand]
     exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
     order = np.lexsort((cand, exact), axis=1)[:, :2]
