@@ -70,6 +70,21 @@ def caption_dataset_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dataset
 
 
+def write_caption_shards(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write each split's records into its shards (``split=…/shard=…`` folders), each record
+    carrying its photo's pixel bytes."""
+    dataset, _ = caption_dataset(spark, tables_dir)
+    cap.write_shards(dataset, read_table(spark, tables_dir, "photos"), path)
+
+
+def read_caption_shards(spark: SparkSession, patterns: str) -> DataFrame:
+    """Read shards back from comma-separated paths or globs: ``image_id, token_ids`` (no match is an error)."""
+    paths = [p.strip() for p in patterns.split(",") if p.strip()]
+    if not paths:
+        raise ValueError("no shard paths given")
+    return spark.read.option("basePath", paths[0].split("/split=")[0]).parquet(*paths).select("image_id", "token_ids")
+
+
 def caption_dataset_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captions left out of the dataset, with the reason: 'no_text' or 'no_photo'."""
     captions = read_table(spark, tables_dir, "captions")

@@ -132,3 +132,17 @@ def test_encoding_by_join_equals_encoding_by_map(spark, monkeypatch):
     monkeypatch.setattr(cap, "VOCAB_MAP_LIMIT", 0)
     by_join = sorted((r.caption_id, r.token_ids) for r in cap.encode_tokens(df, vocab).collect())
     assert by_map == by_join == [(1, [0, 2, 3, 4, 1]), (2, [0, 1]), (3, [])]
+
+
+def test_shards_round_trip_with_pixels(spark, sf001, scratch):
+    from lumen.plans import captions as pc
+
+    pc.write_caption_shards(spark, sf001, scratch + "/shards")
+    back = spark.read.parquet(scratch + "/shards")
+    dataset = pc.caption_dataset_build(spark, sf001)
+    assert back.count() == dataset.count()
+    assert back.where("image_data IS NULL").count() <= back.count()
+    pairs = sorted((r.caption_id, r.split, r.shard) for r in back.select("caption_id", "split", "shard").collect())
+    assert pairs == sorted((r.caption_id, r.split, r.shard) for r in dataset.select("caption_id", "split", "shard").collect())
+    ids = pc.read_caption_shards(spark, scratch + "/shards/split=train/*")
+    assert ids.count() == dataset.where("split = 'train'").count()

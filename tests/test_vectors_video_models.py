@@ -204,3 +204,14 @@ def test_approx_neighbours_recall_on_clustered_points(spark):
     hits = [D[int(r.path[1:]), int(r.neighbor[1:])] <= fifth[int(r.path[1:])] + 1e-12 for r in got]
     assert len(got) == 3000 * 5 and np.mean(hits) >= 0.9
     assert all(abs(r.distance - D[int(r.path[1:]), int(r.neighbor[1:])]) <= 1e-6 * max(1.0, r.distance) for r in got)
+
+
+def test_refresh_appends_only_missing_paths(spark, sf001, scratch):
+    from lumen.plans import embeddings as pe
+
+    missing = {r.path for r in pe.bottleneck_cache_refresh(spark, sf001).collect()}
+    added = pe.refresh_cache(spark, sf001, scratch + "/cache")
+    rows = spark.read.parquet(scratch + "/cache").collect()
+    assert {r.path for r in rows} <= missing and len(rows) == added.count()
+    parsed = em.usable_cache(em.parse_cache(spark.read.parquet(scratch + "/cache"))).collect()
+    assert len(parsed) == len(rows) and all(len(r.embedding) == 128 for r in parsed)
