@@ -15,6 +15,9 @@ UNKNOWN = "<UNK>"
 # a token: a run of letters, digits or marks, or one other non-space character
 TOKEN_PATTERN = r"(?U)[\p{L}\p{N}\p{M}]+|[^\s\p{L}\p{N}\p{M}]"
 
+# transition tables up to this many rows are broadcast to the beam-search steps
+BROADCAST_TRANSITIONS = 2_000_000
+
 # shards per split, and the seed of the shard shuffle
 SHARDS = {"train": 256, "val": 4, "test": 8}
 SHARD_SEED = 12345
@@ -269,6 +272,7 @@ def beam_search(
     max_len: int = 20,
     alpha: float = 0.0,
     key: str | None = None,
+    checkpoint_every: int = 4,
 ) -> DataFrame:
     """Best sequences for every item at once, by beam search over a transition table.
 
@@ -290,13 +294,18 @@ def beam_search(
         .withColumn("_nrank", F.row_number().over(ranked_next))
         .where(F.col("_nrank") <= beam)
         .withColumn("_lp", F.log("p"))
+        .checkpoint(eager=True)
     )
+    # the best next ids per (model, previous id) ship with each task when they are few
+    if top_next.count() <= BROADCAST_TRANSITIONS:
+        top_next = F.broadcast(top_next)
     # one state table: partial and complete sequences of every item, flagged
     state = items.select(
         "item_id", *keys, F.array(F.lit(start_id).cast("long")).alias("token_ids"),
         F.lit(0.0).alias("logprob"), F.lit(0.0).alias("score"), F.lit(False).alias("complete"),
         F.lit(-1).alias("_step"), F.lit(1).alias("_rank"), F.lit(0).alias("_nrank"),
     )
+    held = None
     for step in range(max_len - 1):
         partial = state.where(~F.col("complete"))
         grown = (
@@ -317,10 +326,15 @@ def beam_search(
         # on equal scores the sequence found first stays: earlier step, better parent, likelier token
         w = Window.partitionBy("item_id", "complete").orderBy(F.col("score").desc(), "_step", "_rank", "_nrank")
         ranked = kept.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= beam)
-        state = ranked.withColumn(
-            "_rank", F.when(F.col("complete"), F.col("_rank")).otherwise(F.col("_pos"))
-        ).drop("_pos").checkpoint(eager=True)
-        if state.where(~F.col("complete")).isEmpty():
+        nxt = ranked.withColumn("_rank", F.when(F.col("complete"), F.col("_rank")).otherwise(F.col("_pos"))).drop("_pos")
+        # one job per step: materialise the state and count what is still partial; every
+        # few steps the state is checkpointed to the shared folder to cut the lineage
+        nxt = nxt.checkpoint(eager=True) if (step + 1) % checkpoint_every == 0 else nxt.persist()
+        counts = {r["complete"]: r["n"] for r in nxt.groupBy("complete").agg(F.count("*").alias("n")).collect()}
+        if held is not None:
+            held.unpersist()
+        held, state = (nxt if nxt.is_cached else None), nxt
+        if not counts.get(False):
             break
     done_items = state.where(F.col("complete")).select("item_id").distinct()
     result = state.where(F.col("complete")).unionByName(
