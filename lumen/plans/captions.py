@@ -179,7 +179,9 @@ def caption_token_vectors(spark: SparkSession, tables_dir: str, size: int = 32,
     """
     dataset, _ = caption_dataset(spark, tables_dir)
     train = dataset.where(F.col("split") == "train").select("tokens")
-    model = Word2Vec(vectorSize=size, minCount=2, seed=seed, inputCol="tokens", outputCol="_v", maxIter=1).fit(train)
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    model = Word2Vec(vectorSize=size, minCount=2, seed=seed, inputCol="tokens", outputCol="_v", maxIter=1,
+                     numPartitions=parts).fit(train)
     vectors = model.getVectors().select("word", vector_to_array(F.col("vector")).alias("vec"))
     exploded = dataset.select("caption_id", F.posexplode("tokens").alias("_pos", "word"))
     zero = F.array_repeat(F.lit(0.0), size)
