@@ -216,3 +216,38 @@ def nearest_center(features: Column, centers: list[list[float]]) -> Column:
         )
 
     return F.array_min(F.array(*[F.struct(sq(c).alias("d"), F.lit(i).alias("i")) for i, c in enumerate(centers)]))
+
+
+# ---------------------------------------------------------------- column maths
+
+
+def one_hot(index: Column, k: int) -> Column:
+    """A length-k indicator array with 1.0 at ``index`` (all zeros when out of range)."""
+    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.when(i == index, 1.0).otherwise(0.0))
+
+
+def linear_scores(features: Column, weights: list[list[float]], bias: list[float] | None = None, softmax: bool = False) -> Column:
+    """``x·W + b`` per class as an array (W is width × classes), optionally turned into
+    probabilities with a softmax (the maximum is subtracted first)."""
+    classes = len(weights[0]) if weights else 0
+    cols = []
+    for c in range(classes):
+        w = F.array(*[F.lit(float(row[c])) for row in weights])
+        dot = F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+        cols.append(dot + F.lit(float(bias[c])) if bias else dot)
+    scores = F.array(*cols)
+    if not softmax:
+        return scores
+    shifted = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
+    total = F.aggregate(shifted, F.lit(0.0), lambda a, x: a + x)
+    return F.transform(shifted, lambda e: e / total)
+
+
+def argmax(scores: Column) -> Column:
+    """Index of the largest value, the lowest index on ties."""
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+
+
+def label_with_score(label: Column, score: Column) -> Column:
+    """The display text 'label (score)' with five decimals."""
+    return F.format_string("%s (%.5f)", label, score)

@@ -3,9 +3,14 @@
 from lumen.sources.tables import read_table, table_path, stream_table
 from lumen.sources.text import read_lines, write_lines, read_dictionary, write_dictionary
 from lumen.sources.stages import materialize, stage_exists
+from lumen.sources.files import (
+    read_captions, read_csv, read_frames, read_images, read_labeled_files, read_labeled_vectors, read_vectors, write_vectors,
+)
 
 __all__ = [
     "read_table", "table_path", "stream_table",
     "read_lines", "write_lines", "read_dictionary", "write_dictionary",
     "materialize", "stage_exists",
+    "read_captions", "read_csv", "read_frames", "read_images", "read_labeled_files", "read_labeled_vectors",
+    "read_vectors", "write_vectors",
 ]

@@ -11,15 +11,15 @@ from lumen.sources.text import read_dictionary, write_dictionary
 
 def test_first_letter_counts_keep_case_and_drop_empty_tokens(spark):
     # made-up prose with CR, LF, doubled spaces, a byte-order mark and a dash
-    df = spark.createDataFrame([("The cat  sat\r\nthe dog",), ("﻿To – be",), (None,), ("",)], "text string")
+    df = spark.createDataFrame([("The cat  sat\r\nthe dog",), ("\ufeffTo – be",), (None,), ("",)], "text string")
     got = {r.initial: r.n for r in cap.initial_counts(df, "text").collect()}
-    assert got == {"T": 1, "c": 1, "s": 1, "t": 1, "d": 1, "﻿": 1, "–": 1, "b": 1}
+    assert got == {"T": 1, "c": 1, "s": 1, "t": 1, "d": 1, "\ufeff": 1, "–": 1, "b": 1}
     assert sum(got.values()) == 8
 
 
 def test_tokens_ignore_case_and_spacing_and_wrap_markers(spark):
     df = spark.createDataFrame(
-        [(1, 1, "A Dog, sitting."), (2, 1, "a  dog ,sitting .\n"), (3, 1, "﻿Café’s"), (4, 1, ""), (5, 1, None)],
+        [(1, 1, "A Dog, sitting."), (2, 1, "a  dog ,sitting .\n"), (3, 1, "\ufeffCafé’s"), (4, 1, ""), (5, 1, None)],
         "caption_id long, image_id long, raw string",
     )
     rows = {r.caption_id: r.tokens for r in cap.caption_tokens(df).collect()}
