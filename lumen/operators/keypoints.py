@@ -95,9 +95,12 @@ def photo_descriptors(keypoints: DataFrame, photos: DataFrame, width: int = WIDT
 
 
 def fit_codebook(descriptors: DataFrame, k: int = 400, max_iter: int = 20, seed: int = 1) -> list[list[float]]:
-    """k-means centres (k-means|| start, Lloyd iterations) of the descriptors."""
+    """k-means centres (k-means|| start, Lloyd iterations) of the descriptors.
+
+    Descriptors are dense, so distances are computed block-wise as matrix products.
+    """
     vecs = descriptors.select(array_to_vector(F.col("descriptor")).alias("features"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", initSteps=2).fit(vecs)
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", initSteps=2, solver="block").fit(vecs)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
