@@ -305,7 +305,7 @@ def beam_search(
         F.lit(0.0).alias("logprob"), F.lit(0.0).alias("score"), F.lit(False).alias("complete"),
         F.lit(-1).alias("_step"), F.lit(1).alias("_rank"), F.lit(0).alias("_nrank"),
     )
-    held = None
+    held: list[DataFrame] = []
     for step in range(max_len - 1):
         partial = state.where(~F.col("complete"))
         grown = (
@@ -329,13 +329,23 @@ def beam_search(
         nxt = ranked.withColumn("_rank", F.when(F.col("complete"), F.col("_rank")).otherwise(F.col("_pos"))).drop("_pos")
         # one job per step: materialise the state and count what is still partial; every
         # few steps the state is checkpointed to the shared folder to cut the lineage
-        nxt = nxt.checkpoint(eager=True) if (step + 1) % checkpoint_every == 0 else nxt.persist()
-        counts = {r["complete"]: r["n"] for r in nxt.groupBy("complete").agg(F.count("*").alias("n")).collect()}
-        if held is not None:
-            held.unpersist()
-        held, state = (nxt if nxt.is_cached else None), nxt
-        if not counts.get(False):
-            break
+        if (step + 1) % checkpoint_every == 0:
+            nxt = nxt.checkpoint(eager=True)
+        else:
+            nxt = nxt.persist()
+        # every other step (and at checkpoints) one job materialises the state and checks
+        # whether partial sequences remain; in between the state is built inside the next job
+        if step % 2 == 1 or not nxt.is_cached:
+            counts = {r["complete"]: r["n"] for r in nxt.groupBy("complete").agg(F.count("*").alias("n")).collect()}
+            for old in held:
+                old.unpersist()
+            held = []
+            if not counts.get(False):
+                state = nxt
+                break
+        if nxt.is_cached:
+            held.append(nxt)
+        state = nxt
     done_items = state.where(F.col("complete")).select("item_id").distinct()
     result = state.where(F.col("complete")).unionByName(
         state.where(~F.col("complete")).join(done_items, "item_id", "left_anti")
