@@ -192,7 +192,7 @@ def caption_token_vectors(spark: SparkSession, tables_dir: str, size: int = 32,
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the answer in SQL (DuckDB), checked by the tests
 
 # whitespace as Java's Unicode \s sees it, for the DuckDB regex
 _SPACE = r"\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"

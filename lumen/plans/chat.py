@@ -61,7 +61,7 @@ def approx_daily_sessions(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the answer in SQL (DuckDB), checked by the tests
 
 PARSED_CTE = """
 first AS (SELECT * FROM chat_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, body) = 1),

@@ -97,7 +97,7 @@ def write_histograms(hist: DataFrame, path: str) -> None:
     write_lines(hist, path, kp.histogram_line())
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the answer in SQL (DuckDB), checked by the tests
 
 KEYPOINT_CLEANING_SQL = """
 WITH kinds AS (

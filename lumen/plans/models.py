@@ -408,7 +408,7 @@ def descriptor_vote_evaluation(spark: SparkSession, tables_dir: str) -> tuple[Da
     return md.classification_metrics(voted, predicted="winner", probabilities=None), md.confusion(voted, labels, predicted="winner")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the answer in SQL (DuckDB), checked by the tests
 
 STOPPING_DISTANCE_LINE_SQL = """
 WITH t AS (SELECT *, CASE WHEN row_number() OVER (ORDER BY row_no) <= 200 THEN 'train' ELSE 'test' END AS split FROM stop_tests),

@@ -179,7 +179,7 @@ def display_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_incremental(spark, tables_dir, "display_feed", F.col("session_id"), compute, FEED_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), batch answers
+# ---------------------------------------------------------------- the batch answers in SQL (DuckDB), checked by the tests
 
 _REPLIES_CTE = """
 first AS (SELECT * FROM chat_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, body) = 1),
