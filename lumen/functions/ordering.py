@@ -46,3 +46,16 @@ def with_positions(
     offsets = counts.select("_pid", *by, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     pos = (F.col("_off") + F.col("_mid") - F.col("_first")).cast("long")
     return ranged.join(offsets, ["_pid", *by]).withColumn(name, pos).drop("_pid", "_mid", "_first", "_off")
+
+
+def top_n(df: DataFrame, by: list[str], order: list[Column], n: int, rank: str = "rank") -> DataFrame:
+    """The ``n`` best rows per ``by`` group in ``order`` with a 1-based ``rank`` column.
+
+    The rank filter lets Spark keep only n rows per group in each task before the shuffle
+    (a partial group limit), so a group holding most rows costs no more than any other.
+    With no group this is a plain sorted top-n.
+    """
+    if not by:
+        return df.orderBy(*order).limit(n).withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= n)
