@@ -75,7 +75,12 @@ parsed AS (
   WHERE json_valid(body) AND json_type(json_extract(body, '$.result.parameters')) = 'OBJECT')
 """
 
-CHAT_REQUEST_PARSING_SQL = f"WITH {PARSED_CTE} SELECT * FROM parsed"
+CHAT_REQUEST_PARSING_SQL = f"""
+WITH {PARSED_CTE}
+SELECT request_id, session_id, received_at AT TIME ZONE 'UTC' AS received_at, event_ts AT TIME ZONE 'UTC' AS event_ts,
+       intent, query, parameters
+FROM parsed
+"""
 
 ENTITY_RESOLUTION_SQL = f"""
 WITH {PARSED_CTE},
@@ -91,7 +96,7 @@ m AS (SELECT *, CASE
     WHEN parameters['pathway'] = 'roads' THEN 0 WHEN parameters['vehicles'] = 'vehicles' THEN 1
     WHEN parameters['crossing'] = 'crossing' THEN 2 WHEN parameters['buildings'] = 'buildings' THEN 3
     WHEN parameters['null'] = 'clear' THEN 4 END AS r FROM parsed)
-SELECT request_id, session_id, event_ts,
+SELECT request_id, session_id, event_ts AT TIME ZONE 'UTC' AS event_ts,
   ['pathway', 'vehicles', 'crossing', 'buildings', NULL][r + 1] AS gallery,
   ['pathways are displayed', 'Vehicles are displayed', 'Crossing Images are displayed', 'Buildings are displayed',
    'screen is cleared'][r + 1] AS speech,

@@ -199,13 +199,13 @@ replies AS (SELECT request_id, session_id, event_ts, ['pathway', 'vehicles', 'cr
 
 DISPLAY_LATEST_STATE_SQL = f"""
 WITH {_REPLIES_CTE}
-SELECT session_id, gallery, event_ts AS updated_ts, request_id FROM replies
+SELECT session_id, gallery, event_ts AT TIME ZONE 'UTC' AS updated_ts, request_id FROM replies
 QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY event_ts DESC NULLS LAST, request_id DESC) = 1
 """
 
 HOURLY_INTENT_COUNTS_SQL = f"""
 WITH {_REPLIES_CTE}
-SELECT date_trunc('hour', event_ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start, intent,
+SELECT date_trunc('hour', event_ts AT TIME ZONE 'UTC') AS window_start, intent,
        count(*) AS requests, count(DISTINCT session_id) AS sessions
 FROM parsed WHERE event_ts IS NOT NULL GROUP BY 1, 2
 """
@@ -215,7 +215,7 @@ WITH {_REPLIES_CTE},
 o AS (SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts - lag(event_ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS n
       FROM parsed WHERE event_ts IS NOT NULL WINDOW w AS (PARTITION BY session_id ORDER BY event_ts, request_id)),
 c AS (SELECT *, sum(n) OVER (PARTITION BY session_id ORDER BY event_ts, request_id ROWS UNBOUNDED PRECEDING) AS conv FROM o)
-SELECT session_id, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS requests,
+SELECT session_id, min(event_ts) AT TIME ZONE 'UTC' AS start_ts, max(event_ts) AT TIME ZONE 'UTC' AS end_ts, count(*) AS requests,
        list_sort(list(DISTINCT intent) FILTER (WHERE intent IS NOT NULL)) AS intents
 FROM c GROUP BY session_id, conv
 """
@@ -226,5 +226,5 @@ s AS (SELECT *, lag(gallery) OVER (PARTITION BY session_id ORDER BY event_ts NUL
       FROM replies WHERE NOT cleared AND gallery IS NOT NULL),
 e AS (SELECT * FROM s WHERE prev IS NULL OR prev <> gallery)
 SELECT session_id, row_number() OVER (PARTITION BY session_id ORDER BY event_ts NULLS FIRST, request_id) AS seq,
-       event_ts, request_id, gallery FROM e
+       event_ts AT TIME ZONE 'UTC' AS event_ts, request_id, gallery FROM e
 """
