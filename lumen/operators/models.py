@@ -251,3 +251,32 @@ def argmax(scores: Column) -> Column:
 def label_with_score(label: Column, score: Column) -> Column:
     """The display text 'label (score)' with five decimals."""
     return F.format_string("%s (%.5f)", label, score)
+
+
+# ---------------------------------------------------------------- grouped evaluations
+
+
+def regression_errors(df: DataFrame, label: str, prediction: Column, by: str = "split") -> DataFrame:
+    """Per group: ``n``, ``sse`` (sum of squared residuals), ``mse`` and ``half_mse`` (sse / 2n)."""
+    r2 = F.pow(F.col(label) - prediction, 2)
+    agg = df.groupBy(by).agg(F.count("*").alias("n"), F.sum(r2).alias("sse"))
+    return agg.select(
+        by, "n", "sse", F.when(F.col("n") > 0, F.col("sse") / F.col("n")).alias("mse"),
+        F.when(F.col("n") > 0, F.col("sse") / (2 * F.col("n"))).alias("half_mse"),
+    )
+
+
+def vote_shares(pred: DataFrame, group: list[str], k: int, cls: str = "c") -> DataFrame:
+    """Per group: ``shares`` (percent of rows predicted as each of k classes, zeros included) and
+    ``winner_index`` (the largest share, the highest class index on ties).
+
+    Counts per (group, class) are combined map-side, so a group with most rows is cheap.
+    """
+    counts = pred.groupBy(*group, cls).agg(F.count("*").alias("_n"))
+    per = counts.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct(cls, "_n"))).alias("_m"), F.sum("_n").alias("_t"))
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0)) * 100.0 / F.col("_t")
+    )
+    voted = per.withColumn("shares", shares)
+    best = F.array_max(F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.struct(F.get(F.col("shares"), i).alias("s"), i.alias("i"))))
+    return voted.select(*group, "shares", best["i"].alias("winner_index"))

@@ -97,14 +97,11 @@ def specimen_linear_regression(spark: SparkSession, tables_dir: str, seed: int =
     md.save_model(model, None, _model_dir(spark, tables_dir, "specimen_linear", ["specimens"], seed), spark)
     w = [float(x) for x in model.coefficients]
     pred = F.aggregate(F.zip_with(F.col("features"), F.array(*[F.lit(x) for x in w]), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    errs = rows.select("split", F.pow(F.col("label") - pred, 2).alias("r2")).groupBy("split").agg(
-        F.count("*").alias("n"), F.sum("r2").alias("sse")
-    )
+    errs = md.regression_errors(rows, "label", pred, "split")
     splits = spark.createDataFrame([("train",), ("test",)], "split string")
     out = splits.join(errs, "split", "left")
     return out.select(
-        "split", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.when(F.col("n") > 0, F.col("sse") / F.col("n")).alias("mse"), F.col("sse").cast("double").alias("sse"),
+        "split", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mse", F.col("sse").cast("double").alias("sse"),
         F.array(*[F.lit(x) for x in w]).alias("weights"),
     )
 
@@ -383,17 +380,8 @@ def _vote_parts(spark: SparkSession, tables_dir: str):
     desc = md.as_features(desc, "descriptor")
     model = md.fit_tree(desc.where(F.col("split") == "train"), "gini", 5, 32)
     test = model.transform(desc.where(F.col("split") == "test")).select("photo_id", "label", F.col("prediction").cast("int").alias("c"))
-    k = len(labels)
-    counts = test.groupBy("photo_id", "label", "c").agg(F.count("*").alias("n"))
-    per = counts.groupBy("photo_id", "label").agg(
-        F.map_from_entries(F.collect_list(F.struct("c", "n"))).alias("_m"), F.sum("n").alias("_t")
-    )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0)) * 100.0 / F.col("_t")
-    )
-    voted = per.withColumn("shares", shares)
-    best = F.array_max(F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.struct(F.get(F.col("shares"), i).alias("s"), i.alias("i"))))
-    voted = voted.withColumn("winner", md.name_labels(best["i"], labels))
+    voted = md.vote_shares(test, ["photo_id", "label"], len(labels))
+    voted = voted.withColumn("winner", md.name_labels(F.col("winner_index"), labels))
     return voted.select("photo_id", "label", "shares", "winner"), labels
 
 

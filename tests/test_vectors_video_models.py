@@ -215,3 +215,17 @@ def test_refresh_appends_only_missing_paths(spark, sf001, scratch):
     assert {r.path for r in rows} <= missing and len(rows) == added.count()
     parsed = em.usable_cache(em.parse_cache(spark.read.parquet(scratch + "/cache"))).collect()
     assert len(parsed) == len(rows) and all(len(r.embedding) == 128 for r in parsed)
+
+
+def test_vote_shares_tie_goes_to_the_highest_class(spark):
+    # votes 2, 0, 2 for classes 0, 1, 2
+    pred = spark.createDataFrame([("g", 0), ("g", 0), ("g", 2), ("g", 2)], "grp string, c int")
+    row = md.vote_shares(pred, ["grp"], 3).collect()[0]
+    assert row.shares == [50.0, 0.0, 50.0] and row.winner_index == 2
+
+
+def test_regression_errors(spark):
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, 3.0), ("b", 0.0, 2.0)], "split string, y double, p double")
+    got = {r.split: r for r in md.regression_errors(df, "y", F.col("p"), "split").collect()}
+    assert (got["a"].n, got["a"].sse, got["a"].mse, got["a"].half_mse) == (2, 1.0, 0.5, 0.25)
+    assert got["b"].sse == 4.0
