@@ -229,3 +229,69 @@ def test_regression_errors(spark):
     got = {r.split: r for r in md.regression_errors(df, "y", F.col("p"), "split").collect()}
     assert (got["a"].n, got["a"].sse, got["a"].mse, got["a"].half_mse) == (2, 1.0, 0.5, 0.25)
     assert got["b"].sse == 4.0
+
+
+def test_sessions_and_feed_with_one_hot_session_match_plain_python(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(3)
+    base = dt.datetime(2026, 1, 1)
+    rows, t = [], {}
+    # made-up request log: one session holds most rows, gaps sometimes exceed 30 minutes
+    for i in range(6000):
+        s = "hot" if i < 5000 else f"s{i % 7}"
+        t[s] = t.get(s, 0) + rng.choice([60, 600, 1800, 1801, 5400])
+        gallery = rng.choice(["a", "b", None])
+        rows.append((f"r{i:05d}", s, base + dt.timedelta(seconds=t[s]), rng.choice(["x", "y", None]), gallery, gallery is None))
+    df = spark.createDataFrame(rows, "request_id string, session_id string, event_ts timestamp, intent string, gallery string, cleared boolean")
+    df = df.withColumn("received_at", F.col("event_ts")).repartition(8)
+
+    got = sorted((r.session_id, r.start_ts, r.end_ts, r.requests, tuple(r.intents)) for r in ch.sessionize(df).collect())
+    expect = []
+    by = {}
+    for r in rows:
+        by.setdefault(r[1], []).append(r)
+    for s, rs in by.items():
+        rs.sort(key=lambda r: (r[2], r[0]))
+        conv = []
+        for r in rs:
+            if conv and (r[2] - conv[-1][-1][2]).total_seconds() <= 1800:
+                conv[-1].append(r)
+            else:
+                conv.append([r])
+        for c in conv:
+            expect.append((s, c[0][2], c[-1][2], len(c), tuple(sorted({r[3] for r in c if r[3] is not None}))))
+    assert got == sorted(expect)
+
+    feed = sorted((r.session_id, r.seq, r.request_id, r.gallery) for r in ch.display_feed(df).collect())
+    want = []
+    for s, rs in by.items():
+        last, seq = None, 0
+        for r in rs:
+            if r[4] is not None and r[4] != last:
+                seq += 1
+                want.append((s, seq, r[0], r[4]))
+                last = r[4]
+    assert feed == sorted(want)
+
+
+def test_frame_pairs_of_a_long_video_match_plain_python(spark):
+    import random
+
+    rng = random.Random(5)
+    numbers = sorted(rng.sample(range(1, 20000), 3000))
+    rows = [(i, "long", n, n * 40) for i, n in enumerate(numbers)]
+    rows += [(100000 + i, "long", n, 0) for i, n in enumerate(numbers[:50])]  # repeated frame numbers under new ids
+    rows += [(200000 + i, f"v{i % 3}", i, 0) for i in range(30)]
+    frames = spark.createDataFrame(rows, "frame_id long, video_id string, frame_no long, ts_ms long").repartition(8)
+    got = sorted((r.video_id, r.pair, r.frame_no, r.next_frame_no, r.frame_id, r.next_frame_id) for r in vd.frame_pairs(frames).collect())
+    want = []
+    by = {}
+    for fid, v, n, _ in rows:
+        by.setdefault(v, {}).setdefault(n, fid)
+        by[v][n] = min(by[v][n], fid)
+    for v, m in by.items():
+        ns = sorted(m)
+        want += [(v, i, a, b, m[a], m[b]) for i, (a, b) in enumerate(zip(ns, ns[1:]))]
+    assert got == sorted(want)
