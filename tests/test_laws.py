@@ -94,3 +94,22 @@ def test_transfer_test_rows_are_the_ok_testing_photos(spark, sf001):
     split = {r.photo_id: r.split for r in photos.photo_hash_split(spark, sf001).collect()}
     assert {r.photo_id for r in rows} == {p for p in inv if split[p] == "testing"}
     assert len({r.photo_id for r in rows}) == len(rows)
+
+
+def test_verified_matches_are_inlier_matches(spark, sf001):
+    from lumen.plans import video
+
+    verified = video.match_verification(spark, sf001).collect()
+    matches = {(r.video_id, r.pair, r.kp_a, r.kp_b) for r in video._matches(spark, sf001)[1].collect()}
+    assert verified and all((r.video_id, r.pair, r.kp_a, r.kp_b) in matches for r in verified)
+    assert all(r.residual < 5.0 and len(r.transform) == 6 for r in verified)
+
+
+def test_key_frame_detection_starts_every_video(spark, sf001):
+    from lumen.plans import video
+
+    rows = video.key_frame_detection(spark, sf001).collect()
+    audit = {r.video_id: r.frames for r in video.video_frame_audit(spark, sf001).collect()}
+    firsts = {r.video_id for r in rows if r.position == 1}
+    assert firsts == {v for v, n in audit.items() if n >= 2}
+    assert all(r.ratio is None or 0 <= r.ratio <= 1 for r in rows)
