@@ -112,3 +112,32 @@ def test_decoded_uploads_load_with_the_image_reader(spark, scratch):
     up.write_image_files(up.decode_uploads(df), scratch + "/images")
     loaded = spark.read.format("image").load(scratch + "/images").collect()
     assert len(loaded) == 1 and loaded[0].image.width == 8
+
+
+def test_prepared_images_have_the_network_shape_and_range(spark):
+    rows = ph.prepare_images(_photos(spark)).collect()
+    assert len(rows) == 6
+    for r in rows:
+        x = np.frombuffer(r.tensor, dtype="<f4")
+        assert x.size == 299 * 299 * 3 and x.min() >= -1.0 and x.max() <= 1.0
+
+
+def test_augmentations_repeat_by_seed_and_stay_in_range(spark):
+    photos = _photos(spark)
+    a = sorted((r.photo_id, r.copy, tuple(r.pixels)) for r in ph.augment_geometry(photos, copies=2, seed=4).collect())
+    b = sorted((r.photo_id, r.copy, tuple(r.pixels)) for r in ph.augment_geometry(photos, copies=2, seed=4).collect())
+    c = sorted((r.photo_id, r.copy, tuple(r.pixels)) for r in ph.augment_geometry(photos, copies=2, seed=5).collect())
+    assert a == b and a != c and len(a) == 12
+    assert all(0.0 <= v <= 1.0 for _, _, px in a for v in px)
+    colour = ph.augment_color(photos, seed=1).collect()
+    assert all(0.0 <= v <= 1.0 for r in colour for v in r.pixels)
+    assert all(len(r.pixels) == r.height * r.width * 3 for r in colour)
+
+
+def test_descriptors_and_embeddings_have_fixed_widths(spark):
+    big = spark.createDataFrame([(9, "g/daisy/x.jpg", 32, 24, 3, _img(24, 32, 3, 11).tobytes())], SCHEMA)
+    kps = ph.extract_descriptors(big).collect()
+    assert kps and all(len(r.descriptor) == 128 and 0 <= min(r.descriptor) and max(r.descriptor) <= 255 for r in kps)
+    assert [r.kp_id for r in kps] == list(range(len(kps)))
+    emb = ph.embed_images(big).collect()
+    assert len(emb) == 1 and len(emb[0].embedding) == 128
