@@ -113,3 +113,27 @@ def test_key_frame_detection_starts_every_video(spark, sf001):
     firsts = {r.video_id for r in rows if r.position == 1}
     assert firsts == {v for v, n in audit.items() if n >= 2}
     assert all(r.ratio is None or 0 <= r.ratio <= 1 for r in rows)
+
+
+def test_token_vectors_follow_tokens(spark, sf001):
+    rows = captions.caption_token_vectors(spark, sf001).collect()
+    seen = {}
+    for r in rows:
+        assert len(r.vectors) == len(r.token_ids)
+        for t, v in zip(r.token_ids, r.vectors):
+            assert seen.setdefault(t, v) == v
+
+
+def test_visual_word_classifiers_laws(spark, sf001):
+    hist = models.bow_histograms(spark, sf001)
+    train_labels = {r.label for r in hist.where("split = 'train'").collect()}
+    test_ids = {r.photo_id for r in hist.where("split = 'test'").collect()}
+    tree = models.bow_tree_classifier(spark, sf001).collect()
+    assert {r.photo_id for r in tree} == test_ids and len(tree) == len(test_ids)
+    assert all(r.predicted in train_labels for r in tree)
+    bayes = models.bow_naive_bayes_classifier(spark, sf001).collect()
+    assert all(0 < r.probability <= 1 and r.predicted in train_labels for r in bayes)
+    votes = models.descriptor_vote_classifier(spark, sf001).collect()
+    assert all(abs(sum(r.shares) - 100) < 1e-9 for r in votes)
+    grid = models.bow_tree_grid(spark, sf001).collect()
+    assert [(r.impurity, r.depth) for r in grid] == [(i, d) for i in ("gini", "entropy") for d in (3, 4, 5, 6)]
