@@ -10,11 +10,13 @@ ordinary aggregates, and the small matrices are solved in columns.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumen.llm.tables import cut, side
+from lumen.session import work_path
 
 #: Each statistic with the standard deviation below which its spread is not believed.
 #: Without that floor, a statistic that is 0 for most documents would reject the first that isn't.
@@ -64,10 +66,11 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     df = df.withColumn("_bits", F.length(F.bin(F.size("_words"))).cast("int"))
     windows = F.transform("_words", lambda w, i: moved("shiftleft", F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))).bitwiseOR(i.cast("long")))
     df = df.withColumn("_windows", F.sort_array(F.slice(windows, 1, F.greatest(F.size("_words") - 2, F.lit(0)))))
-    same = lambda x, i: F.coalesce(moved("shiftright", F.get("_windows", i).bitwiseXOR(x)) == 0, F.lit(False))
-    twice = F.filter("_windows", lambda x, i: same(x, i - 1) | same(x, i + 1))
+    same = lambda step: F.filter("_windows", lambda x, i: F.call_function("shiftrightunsigned", F.get("_windows", i + step).bitwiseXOR(x), F.col("_bits")) == 0)
+    df = df.withColumn("_again", same(1))  # each but the last of equal windows; then each but the first
+    df = df.withColumn("_twice", F.when(F.size("_again") > 0, F.array_union("_again", same(-1))).otherwise(F.col("_again")))
     place = moved("shiftleft", F.lit(1).cast("long")) - 1
-    df = df.withColumn("_starts", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(place))))
+    df = df.withColumn("_starts", F.sort_array(F.transform("_twice", lambda x: x.bitwiseAND(place))))
     new = F.transform("_starts", lambda x, i: F.coalesce(F.least(F.lit(3), x - F.get("_starts", i - 1)), F.lit(3)))
     stats = F.struct(
         F.size("_words").cast("long").alias("n_words"),
@@ -126,7 +129,7 @@ def _concentrated(points: DataFrame, estimates: DataFrame, by: list[str]) -> Dat
     """Moments of the CORE share of each group's points that lie nearest to the estimate."""
     near = points.join(side(estimates), by).withColumn("_d", _distance()).select(*points.columns, "_d")
     limits = near.groupBy(*by).agg(F.percentile_approx("_d", CORE, 1000).alias("_limit"))
-    core = near.join(side(cut(limits)), by).where("_d <= _limit")
+    core = near.join(limits, by).where("_d <= _limit")
     # A core has a smaller spread than the whole; this factor makes up for it if the bulk is normal.
     k = len(STATISTICS)
     factor = CORE / _chi_squared_below(chi_squared_quantile(CORE, k), k + 2)
@@ -134,7 +137,7 @@ def _concentrated(points: DataFrame, estimates: DataFrame, by: list[str]) -> Dat
     return moments.withColumns({c: F.col(c) * factor for c in moments.columns if c[0] == "s" and c[1:].isdigit()})
 
 
-def fit(points: DataFrame, steps: int = 3) -> DataFrame:
+def fit(points: DataFrame, steps: int = 2) -> DataFrame:
     """Robust centre and covariance factor for each ``_lang`` and ``_source`` of ``measured`` rows.
 
     Each language's estimate starts from all its documents that pass the fixed limits and
@@ -178,8 +181,12 @@ def document_quality(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that the rules reject.
 
-    The texts are read twice, once to fit and once to judge, and are never shuffled unless
-    there are too many sources to broadcast their estimates.
+    The texts are measured once and written with their statistics to the shared folder, in
+    Parquet. From there they are read once more to be judged, and never shuffled unless there
+    are too many sources to broadcast their estimates.
     """
-    estimates = fit(measured(docs))
-    return judged(measured(docs), estimates).where("kept").select(*docs.columns)
+    spark = docs.sparkSession
+    path = work_path(spark, "measured", uuid.uuid4().hex)
+    measured(docs).write.parquet(path)
+    rows = spark.read.parquet(path)
+    return judged(rows, fit(rows)).where("kept").select(*docs.columns)
