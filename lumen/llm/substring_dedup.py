@@ -35,6 +35,8 @@ _LAST = np.iinfo(np.int64).max
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+#: The 40 bits after the range tell anchors apart well enough; a chance match is only refined for nothing.
+_ANCHOR_KEY = np.dtype([("low", "<u4"), ("high", "u1")])
 _WINDOW_KEY = np.dtype([("key", "<u8"), ("doc", "<i8")])
 _CONTEXT_KEY = np.dtype([("key", "<u8"), ("context", "<u8"), ("doc", "<i8")])
 
@@ -156,7 +158,7 @@ class Block:
 
 
 def _answer_anchors(asked: np.ndarray) -> np.ndarray:
-    order, begin = _groups(asked)
+    order, begin = _groups(asked["high"], asked["low"])
     many = np.diff(np.r_[begin, len(order)])
     out = np.zeros(len(asked), np.uint8)
     out[order] = np.repeat(many > 1, many)
@@ -206,7 +208,15 @@ def _blocks(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     blocks = in_arrow(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), join, "ids array<long>, lengths array<long>, data binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return cut(blocks.withColumn("block", F.monotonically_increasing_id()).repartition(parts, "block"))
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id()).repartition(parts, "block")
+    # Planned without adaptive changes, the written table is known to be dealt by block, so that
+    # joining answers to it moves the answers only.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return cut(blocks)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def _loaded(batch: pa.RecordBatch, row: int) -> tuple[Block, list[np.ndarray]]:
@@ -227,8 +237,11 @@ def _asked(blocks: DataFrame, number: int, ask: Callable, kind: np.dtype, answer
             for row in range(batch.num_rows):
                 block, answers = _loaded(batch, row)
                 asked = ask(block, *answers)
-                keys = asked["key"] if kind.names else asked
+                keys = asked["key"] if asked.dtype.names else asked
                 at = np.searchsorted(keys >> np.uint64(64 - RANGE_BITS), np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64))
+                if kind is _ANCHOR_KEY:
+                    bits, asked = keys >> np.uint64(24 - RANGE_BITS), np.zeros(len(keys), kind)
+                    asked["low"], asked["high"] = bits & np.uint64(0xFFFFFFFF), bits >> np.uint64(32) & np.uint64(0xFF)
                 ranges = np.flatnonzero(np.diff(at))
                 bodies = [asked[at[r] : at[r + 1]].tobytes() for r in ranges]
                 yield pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), pa.array(np.full(len(ranges), batch.column("block")[row].as_py(), np.int64)), pa.array(bodies, pa.binary())], ["range", "block", "body"])
@@ -252,7 +265,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     smaller doc_id, judged on the texts as they come. Rows with the same doc_id don't precede
     one another; rows without one come after all others. Null counts as empty.
     """
-    blocks = _asked(_blocks(docs), 1, Block.ask_anchors, np.dtype("<u8"), _answer_anchors)
+    blocks = _asked(_blocks(docs), 1, Block.ask_anchors, _ANCHOR_KEY, _answer_anchors)
     blocks = _asked(blocks, 2, Block.ask_contexts, _CONTEXT_KEY, _answer_contexts)
     blocks = _asked(blocks, 3, Block.ask_windows, _WINDOW_KEY, _answer_windows)
 
