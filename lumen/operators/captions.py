@@ -15,9 +15,6 @@ UNKNOWN = "<UNK>"
 # a token: a run of letters, digits or marks, or one other non-space character
 TOKEN_PATTERN = r"(?U)[\p{L}\p{N}\p{M}]+|[^\s\p{L}\p{N}\p{M}]"
 
-# transition tables up to this many rows are broadcast to the beam-search steps
-BROADCAST_TRANSITIONS = 2_000_000
-
 # shards per split, and the seed of the shard shuffle
 SHARDS = {"train": 256, "val": 4, "test": 8}
 SHARD_SEED = 12345
@@ -76,22 +73,9 @@ def build_vocabulary(tokens: DataFrame, column: str = "tokens", min_count: int =
     return ranked.select("word", "n", F.col("word_id").cast("int").alias("word_id"))
 
 
-# vocabularies up to this size travel with each task as a map (no shuffle of tokens);
-# larger ones are joined to the exploded tokens instead
-VOCAB_MAP_LIMIT = 50_000
-
-
 def encode_tokens(df: DataFrame, vocab: DataFrame, column: str = "tokens", out: str = "token_ids", key: str = "caption_id") -> DataFrame:
     """Map each token to its word_id, or to the vocabulary size when unknown; order kept."""
     size = vocab.count()
-    if size <= VOCAB_MAP_LIMIT:
-        pairs = vocab.select("word", "word_id").collect()
-        lookup = F.create_map(*[x for r in pairs for x in (F.lit(r["word"]), F.lit(int(r["word_id"])))]) if pairs else None
-        if lookup is None:
-            ids = F.transform(F.col(column), lambda t: F.lit(size).cast("long"))
-        else:
-            ids = F.transform(F.col(column), lambda t: F.coalesce(F.try_element_at(lookup, t), F.lit(size)).cast("long"))
-        return df.withColumn(out, ids)
     exploded = df.select(key, F.posexplode(column).alias("_pos", "word"))
     joined = exploded.join(vocab.select("word", "word_id"), "word", "left").select(
         key, "_pos", F.coalesce(F.col("word_id"), F.lit(size)).cast("long").alias("_id")
@@ -296,9 +280,6 @@ def beam_search(
         .withColumn("_lp", F.log("p"))
         .checkpoint(eager=True)
     )
-    # the best next ids per (model, previous id) ship with each task when they are few
-    if top_next.count() <= BROADCAST_TRANSITIONS:
-        top_next = F.broadcast(top_next)
     # one state table: partial and complete sequences of every item, flagged
     state = items.select(
         "item_id", *keys, F.array(F.lit(start_id).cast("long")).alias("token_ids"),
@@ -369,8 +350,3 @@ def decode_tokens(df: DataFrame, vocab: DataFrame, ids: str = "token_ids", key:
     return df.join(words.select(*key, sentence.alias("sentence")), key, "left").withColumn(
         "sentence", F.coalesce(F.col("sentence"), F.lit(""))
     )
-
-
-def log_to_prob(logprob: str) -> Column:
-    return F.exp(F.col(logprob))
-

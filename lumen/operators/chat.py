@@ -9,12 +9,6 @@ from lumen.functions.ordering import with_positions
 from lumen.functions.paths import file_stem
 
 # the parts of a webhook body the jobs use; _corrupt catches bodies that are not valid JSON
-BODY_SCHEMA = (
-    "timestamp string, "
-    "result struct<resolvedQuery: string, metadata: struct<intentName: string>, parameters: map<string, string>>, "
-    "_corrupt string"
-)
-
 # gallery rules in the order they are tried: (parameter, value, gallery, speech)
 GALLERY_RULES = [
     ("pathway", "roads", "pathway", "pathways are displayed"),
@@ -49,19 +43,22 @@ def first_arrival(requests: DataFrame) -> DataFrame:
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
-    """Add parsed body fields and ``reason`` (NULL when usable, else invalid_json or no_parameters)."""
-    body = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = requests.withColumn("_b", body)
-    reason = (
-        F.when(F.col("_b").isNull() | F.col("_b._corrupt").isNotNull(), F.lit("invalid_json"))
-        .when(F.col("_b.result.parameters").isNull(), F.lit("no_parameters"))
-    )
+    """Add parsed body fields and ``reason`` (NULL when usable, else invalid_json or no_parameters).
+
+    A body is valid if it is one whole JSON value. Each field is read by its own path, so an
+    odd value elsewhere in the body does not hide it.
+    """
+    body = F.col("body")
+    valid = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    field = lambda path: F.when(valid, F.get_json_object(body, path))
+    parsed = requests.withColumn("_parameters", F.from_json(field("$.result.parameters"), "map<string,string>"))
+    reason = F.when(~valid, F.lit("invalid_json")).when(F.col("_parameters").isNull(), F.lit("no_parameters"))
     return parsed.select(
         *requests.columns,
-        F.try_to_timestamp(F.col("_b.timestamp")).alias("event_ts"),
-        F.col("_b.result.metadata.intentName").alias("intent"),
-        F.col("_b.result.resolvedQuery").alias("query"),
-        F.col("_b.result.parameters").alias("parameters"),
+        F.try_to_timestamp(field("$.timestamp")).alias("event_ts"),
+        field("$.result.metadata.intentName").alias("intent"),
+        field("$.result.resolvedQuery").alias("query"),
+        F.col("_parameters").alias("parameters"),
         reason.alias("reason"),
     )
 

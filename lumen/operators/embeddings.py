@@ -228,10 +228,13 @@ def approx_neighbors(rows: DataFrame, k: int = 5, tables: int = 8, chunk: int =
     bits = max(0, math.ceil(math.log2(max(n / chunk, 1.0))))
     rng = np.random.default_rng(seed)
     planes = rng.normal(size=(tables, bits + 1, width))
+    means = rows.select(F.posexplode(vector).alias("_i", "_x")).groupBy("_i").agg(F.avg("_x").alias("m")).orderBy("_i").collect()
+    centre = np.array([r.m for r in means])  # one number for each place of a vector
 
     @F.pandas_udf("array<struct<t:int,b:long,p:double>>")
     def hashes(vecs: pd.Series) -> pd.Series:
         X = np.stack([np.asarray(v, dtype=np.float64) for v in vecs]) if len(vecs) else np.zeros((0, width))
+        X = X - centre  # planes through the middle of the data split it evenly
         proj = np.einsum("td,nd->nt", planes.reshape(-1, width), X).reshape(len(vecs), tables, bits + 1)
         weights = (1 << np.arange(bits)).astype(np.int64)
         buckets = ((proj[:, :, :bits] > 0).astype(np.int64) * weights).sum(axis=2) if bits else np.zeros((len(vecs), tables), dtype=np.int64)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from lumen.functions import images as im
 from lumen.functions.partitions import spread
@@ -135,28 +137,24 @@ def prepare_images(photos: DataFrame, resize: int = 346, crop: int = 299) -> Dat
     the cropped window of the resized image is computed.
     """
 
-    @F.pandas_udf(BinaryType())
-    def prepare(pixels: pd.Series, width: pd.Series, height: pd.Series, channels: pd.Series) -> pd.Series:
-        out = []
-        top = (resize - crop) // 2
-        for p, w, h, c in zip(pixels, width, height, channels):
-            img = im.as_array(p, w, h, c)
-            if img is None:
-                out.append(None)
-                continue
-            x = im.rgb(img) / 255.0
-            x = im.resize_bilinear_window(x, resize, resize, top, top, crop, crop)
-            out.append(((x - 0.5) * 2.0).astype("<f4").tobytes())
-        return pd.Series(out)
+    top = (resize - crop) // 2
 
-    return spread(photos.where(decodable())).select(
-        "photo_id",
-        label_from_path("path").alias("label"),
-        F.lit(crop).alias("height"),
-        F.lit(crop).alias("width"),
-        F.lit(3).alias("channels"),
-        prepare("pixels", "width", "height", "channels").alias("tensor"),
-    )
+    def prepare(pixels, width, height, channels) -> bytes | None:
+        img = im.as_array(pixels, width, height, channels)
+        if img is None:
+            return None
+        x = im.resize_bilinear_window(im.rgb(img) / 255.0, resize, resize, top, top, crop, crop)
+        return ((x - 0.5) * 2.0).astype("<f4").tobytes()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:  # a tensor takes about a megabyte, so a few rows make a batch of output
+            for start in range(0, len(batch), 32):
+                part = batch.iloc[start : start + 32]
+                tensors = [prepare(*row) for row in zip(part.pixels, part.width, part.height, part.channels)]
+                yield pd.DataFrame({"photo_id": part.photo_id, "label": part.label, "height": crop, "width": crop, "channels": 3, "tensor": tensors})
+
+    rows = spread(photos.where(decodable())).select("photo_id", label_from_path("path").alias("label"), "pixels", "width", "height", "channels")
+    return rows.mapInPandas(run, "photo_id long, label string, height int, width int, channels int, tensor binary")
 
 
 def _seeded(seed: int, photo_id: int, copy: int) -> np.random.Generator:
@@ -310,7 +308,18 @@ class ProjectionEmbedder:
         return np.maximum(batch @ self.weights, 0.0)
 
 
-_MODELS: dict[str, object] = {}
+_MODELS: dict[tuple[str, str, str], object] = {}
+
+
+def loaded_model(factory, key: str):
+    """The model that ``factory`` makes, made once in each Python process.
+
+    Tasks look this function up by name, so they share what it remembers.
+    """
+    name = (getattr(factory, "__module__", ""), getattr(factory, "__qualname__", repr(factory)), key)
+    if name not in _MODELS:
+        _MODELS[name] = factory()
+    return _MODELS[name]
 
 
 def embed_images(photos: DataFrame, model_factory=ProjectionEmbedder, model_key: str = "projection-v1") -> DataFrame:
@@ -318,9 +327,7 @@ def embed_images(photos: DataFrame, model_factory=ProjectionEmbedder, model_key:
 
     @F.pandas_udf(ArrayType(FloatType()))
     def embed(pixels: pd.Series, width: pd.Series, height: pd.Series, channels: pd.Series) -> pd.Series:
-        model = _MODELS.get(model_key)
-        if model is None:
-            model = _MODELS[model_key] = model_factory()
+        model = loaded_model(model_factory, model_key)
         side = model.side
         rows, keep = [], []
         for p, w, h, c in zip(pixels, width, height, channels):

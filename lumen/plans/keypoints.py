@@ -75,15 +75,6 @@ def photo_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "photos").select(F.col("photo_id"), label_from_path("path").alias("label"))
 
 
-def histograms_for(spark: SparkSession, tables_dir: str, codebook: DataFrame) -> DataFrame:
-    """Per photo: share of its valid descriptors nearest to each word of ``codebook``."""
-    desc = kp.photo_descriptors(read_table(spark, tables_dir, "keypoints"), read_table(spark, tables_dir, "photos"))
-    centers = codebook_centers(codebook)
-    assigned = kp.assign_words(desc, centers)
-    hist = kp.word_histograms(assigned, len(centers)).withColumnRenamed("item_id", "photo_id")
-    return hist.join(photo_labels(spark, tables_dir), "photo_id").select("photo_id", "label", "descriptors", "features")
-
-
 def visual_word_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per photo visual-word histograms over the learned 400-word codebook."""
     codebook, assigned = photo_words(spark, tables_dir)

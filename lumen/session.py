@@ -73,8 +73,12 @@ def input_fingerprint(spark: SparkSession, paths: list[str], *params: object) ->
     for p in paths:
         try:
             hp = jvm.org.apache.hadoop.fs.Path(p)
-            status = hp.getFileSystem(hconf).getFileStatus(hp)
-            parts.append(f"{p}|{status.getLen()}|{status.getModificationTime()}")
+            files = hp.getFileSystem(hconf).listFiles(hp, True)  # a folder's own time doesn't change with its subfolders
+            found = []
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+            parts.extend(sorted(found))
         except Exception:
             parts.append(p)
     parts.extend(repr(x) for x in params)

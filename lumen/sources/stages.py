@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def stage_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed write (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hconf = spark._jsparkSession.sessionState().newHadoopConf()
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return bool(marker.getFileSystem(hconf).exists(marker))
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(found))
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame] | DataFrame) -> DataFrame:

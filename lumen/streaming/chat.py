@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lumen.operators import chat as ch
 from lumen.session import work_path
-from lumen.sources.stages import stage_exists
 from lumen.sources.tables import stream_table
 from lumen.streaming.sinks import read_latest, run_until_caught_up
 
@@ -47,8 +46,7 @@ def _hour_key() -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(body_ts) / hour) * hour)
 
 
-def incremental_batch(history: str, out: str, compute: Callable[[DataFrame], DataFrame], out_schema: str,
-                      horizon_us: int | None = None, marks: str | None = None):
+def incremental_batch(history: str, out: str, compute: Callable[[DataFrame], DataFrame], out_schema: str):
     """foreachBatch body that keeps an exact answer per key under any arrival order.
 
     The batch's raw rows are stored; every key touched by the batch, directly or through
@@ -56,32 +54,12 @@ def incremental_batch(history: str, out: str, compute: Callable[[DataFrame], Dat
     folding each request_id to its earliest received row. Keys left without rows get a
     tombstone, so the final read drops their old answer. A replayed batch overwrites its
     own folders, so the log stays exactly-once.
-
-    With ``horizon_us`` (keys are event-time hours) the stream keeps a watermark: the newest
-    key seen by earlier batches minus the horizon. Rows below it are too late and dropped,
-    and only stored rows at or above it are read again, which bounds each batch's work.
-    The watermark of batch N is written to ``marks/batch=N`` and read back by batch N + 1,
-    so a replayed batch sees the same watermark.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        floor = None
-        if horizon_us is not None:
-            prev = f"{marks}/batch={batch_id - 1}"
-            seen = spark.read.parquet(prev).first()["seen"] if batch_id > 0 and stage_exists(spark, prev) else None
-            if seen is not None:
-                floor = seen - horizon_us - (seen - horizon_us) % 3_600_000_000
-                batch = batch.where(F.unix_micros("_key") >= F.lit(floor))
-            newest = batch.agg(F.max(F.unix_micros("_key")).alias("m")).first()["m"]
-            best = max(x for x in (seen, newest, -(2**62)) if x is not None)
-            spark.createDataFrame([(best if best > -(2**62) else None,)], "seen long").write.mode("overwrite").parquet(
-                f"{marks}/batch={batch_id}"
-            )
         batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
         stored = spark.read.parquet(history).drop("batch")
-        if floor is not None:
-            stored = stored.where(F.col("_key") >= F.timestamp_micros(F.lit(floor)))
         fresh = spark.read.parquet(f"{history}/batch={batch_id}")
         involved = stored.join(fresh.select("request_id").distinct(), "request_id", "left_semi")
         keys = involved.select("_key").distinct()
@@ -100,11 +78,10 @@ def incremental_batch(history: str, out: str, compute: Callable[[DataFrame], Dat
     return run
 
 
-def _run_incremental(spark, tables_dir, name, key: Column, compute, out_schema: str, horizon_us: int | None = None) -> DataFrame:
+def _run_incremental(spark, tables_dir, name, key: Column, compute, out_schema: str) -> DataFrame:
     out, history, ckpt = _dirs(spark, tables_dir, name)
-    marks = out.rsplit("/", 1)[0] + "/watermarks"
     raw = _raw_stream(spark, tables_dir).withColumn("_key", key)
-    body = incremental_batch(history, out, compute, out_schema, horizon_us, marks)
+    body = incremental_batch(history, out, compute, out_schema)
     run_until_caught_up(raw.writeStream.foreachBatch(body), ckpt)
     key_type = "timestamp" if name == "hourly_intent_counts" else "string"
     latest = read_latest(spark, out, ["_key"], f"_key {key_type}, {out_schema}, _tomb boolean")
@@ -126,25 +103,17 @@ def display_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 HOURLY_SCHEMA = "window_start timestamp, intent string, requests bigint, sessions bigint"
 
 
-# how far behind the newest event hour a request may arrive and still be counted
-LATENESS_HOURS = 12
-
-
-def hourly_intent_counts(spark: SparkSession, tables_dir: str, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
+def hourly_intent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and distinct sessions per UTC event hour and intent, retries counted once.
 
-    Each micro-batch recomputes only the hours it touches. Requests arriving more than
-    ``lateness_hours`` behind the newest event hour already seen are dropped, which keeps
-    the rows read again per batch bounded.
+    Each micro-batch recomputes only the hours it touches, however old they are, so late
+    requests are counted and a wrong timestamp in the future affects its own hour alone.
     """
-    if lateness_hours < 6:
-        raise ValueError("the lateness allowance must be at least 6 hours")
 
     def compute(raw: DataFrame) -> DataFrame:
         return ch.hourly_counts(_usable(raw)).withColumn("_key", F.col("window_start"))
 
-    return _run_incremental(spark, tables_dir, "hourly_intent_counts", _hour_key(), compute, HOURLY_SCHEMA,
-                            lateness_hours * 3_600_000_000)
+    return _run_incremental(spark, tables_dir, "hourly_intent_counts", _hour_key(), compute, HOURLY_SCHEMA)
 
 
 SESSION_SCHEMA = "session_id string, start_ts timestamp, end_ts timestamp, requests bigint, intents array<string>"

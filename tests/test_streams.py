@@ -39,8 +39,9 @@ def _deliver(con, src, stream_dir, n, part, parts, newest_first=True):
         (cs.display_latest_state, cs.DISPLAY_LATEST_STATE_SQL),
         (cs.chat_sessions, cs.CHAT_SESSIONS_SQL),
         (cs.display_feed, cs.DISPLAY_FEED_SQL),
+        (cs.hourly_intent_counts, cs.HOURLY_INTENT_COUNTS_SQL),
     ],
-    ids=["latest_state", "sessions", "feed"],
+    ids=["latest_state", "sessions", "feed", "hourly"],
 )
 def test_stream_in_reverse_order_with_restarts_equals_batch(spark, sf001, job, sql):
     stream_dir, whole_dir, n, con, src = _split_log(sf001)
@@ -64,23 +65,6 @@ def test_hourly_counts_in_arrival_order_with_restarts_equal_batch(spark, sf001):
     assert ok, msg
 
 
-def test_hourly_counts_drop_rows_later_than_the_allowance(spark, sf001):
-    stream_dir, whole_dir, n, con, src = _split_log(sf001)
-    for part in range(2):
-        _deliver(con, src, stream_dir, n, part, 2, newest_first=True)
-        result = cs.hourly_intent_counts(spark, stream_dir)
-    newest_half_only = result.agg({"requests": "sum"}).first()[0]
-    _, rows = duckdb_rows_total(whole_dir)
-    assert newest_half_only < rows
-
-
-def duckdb_rows_total(folder):
-    from tests.oracle import duckdb_rows
-
-    cols, rows = duckdb_rows(cs.HOURLY_INTENT_COUNTS_SQL, folder)
-    return cols, sum(r[cols.index("requests")] for r in rows)
-
-
 def test_odd_rows_stream_equals_batch(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     stream_dir, whole_dir, n, con, src = _split_log(odd)

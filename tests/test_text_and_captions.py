@@ -123,15 +123,12 @@ def test_perplexity_bounds(spark):
     assert 1.0 <= row.perplexity <= 6.0
 
 
-def test_encoding_by_join_equals_encoding_by_map(spark, monkeypatch):
+def test_tokens_are_encoded_in_order(spark):
     df = spark.createDataFrame(
         [(1, ["<S>", "a", "dog", "zebra", "</S>"]), (2, ["<S>", "</S>"]), (3, [])], "caption_id long, tokens array<string>"
     )
     vocab = spark.createDataFrame([("<S>", 3, 0), ("</S>", 3, 1), ("a", 2, 2), ("dog", 2, 3)], "word string, n long, word_id int")
-    by_map = sorted((r.caption_id, r.token_ids) for r in cap.encode_tokens(df, vocab).collect())
-    monkeypatch.setattr(cap, "VOCAB_MAP_LIMIT", 0)
-    by_join = sorted((r.caption_id, r.token_ids) for r in cap.encode_tokens(df, vocab).collect())
-    assert by_map == by_join == [(1, [0, 2, 3, 4, 1]), (2, [0, 1]), (3, [])]
+    assert sorted((r.caption_id, r.token_ids) for r in cap.encode_tokens(df, vocab).collect()) == [(1, [0, 2, 3, 4, 1]), (2, [0, 1]), (3, [])]
 
 
 def test_shards_round_trip_with_pixels(spark, sf001, scratch):
