@@ -46,7 +46,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = quality_model.fit(docs.join(labels.where(~held_out), "doc_id"))
+    model = quality_model.fit(docs, labels.where(~held_out))
     return quality_model.scored(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

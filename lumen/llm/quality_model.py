@@ -40,11 +40,15 @@ def features(docs: DataFrame) -> DataFrame:
     return df.drop("_words", "_distinct", "_hashed", "_scaled", *names)
 
 
-def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> FMClassificationModel:
-    """A machine fitted on ``labelled(doc_id, text, label)``, on at most ``rows`` of them."""
-    some = labelled.where("label in (0, 1)").orderBy(F.xxhash64("doc_id")).limit(rows)
-    points = cut(features(some).select(F.col("label").cast("double"), "features").repartition(some.sparkSession.sparkContext.defaultParallelism))
-    return FMClassifier(factorSize=4, maxIter=50, stepSize=0.1, regParam=1e-5, seed=5).fit(points)
+def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FMClassificationModel:
+    """A machine fitted on the texts of at most ``rows`` of ``labels(doc_id, label)``.
+
+    The labels are chosen before any text is read, so few enough travel to the texts.
+    """
+    chosen = cut(labels.where("label in (0, 1)").select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(rows))
+    some = docs.select([c for c in docs.columns if c != "label"]).join(F.broadcast(chosen), "doc_id")
+    points = features(some).select(F.col("label").cast("double"), "features")
+    return FMClassifier(factorSize=4, maxIter=50, stepSize=0.1, regParam=1e-5, seed=5).fit(cut(points.repartition(docs.sparkSession.sparkContext.defaultParallelism)))
 
 
 def scored(docs: DataFrame, model: FMClassificationModel) -> DataFrame:

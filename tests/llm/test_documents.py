@@ -178,8 +178,8 @@ def test_shards_keep_to_their_limit(spark):
 
 def test_quality_model_tells_held_out_documents_apart(spark):
     docs = table(spark, [prose(60, s) if s % 2 else prose(60, s).replace(" ", "### ") for s in range(200)] + ODD)
-    labels = docs.where("doc_id < 100").withColumn("label", F.col("doc_id") % 2)
-    rows = quality_model.scored(docs, quality_model.fit(labels)).collect()
+    labels = docs.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 2).alias("label"))
+    rows = quality_model.scored(docs, quality_model.fit(docs, labels)).collect()
     assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in rows if 100 <= r.doc_id < 200)
     assert all(0 <= r.score <= 1 for r in rows)
 
