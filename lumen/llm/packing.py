@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -30,6 +32,8 @@ CHILDREN = 12
 POPULATION = 4
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
+#: Western letters in lower case, then ASCII punctuation but for the apostrophe, which may belong to a word.
+_LETTERS_AND_STOPS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordIds(dict):
@@ -37,7 +41,8 @@ class WordIds(dict):
 
     The tokenizer drops white space and never joins what it separates, so a text's ids are
     those of its words in a row. Texts repeat most words, and a word is encoded only once.
-    A word's letters are encoded apart from the stops after them, as the tokenizer does too.
+    Letters are encoded apart from the stops after them, as the tokenizer does too, and all
+    new runs of letters in a text go to it in one call.
     """
 
     def __init__(self, path: str):
@@ -49,20 +54,29 @@ class WordIds(dict):
     def encode(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(".,")
-        if letters.isascii() and letters.isalpha():
-            low = letters.lower()
-            if low != word:
-                ids = self[low] + (self.encode(word[len(letters) :]) if len(letters) < len(word) else b"")
-            else:
-                ids = self.encode(word)
-        else:
-            ids = self.encode(word)
+    def encode_letters(self, runs: list[str]) -> Iterator[bytes]:
+        found = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
+        ids, run = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids)
+        ends = [0, *(4 * (np.flatnonzero(run[1:] != run[:-1]) + 1)).tolist(), len(ids)]
+        return (ids[start:end] for start, end in pairwise(ends))
+
+    def learn(self, words: list[str]) -> None:
+        """Adds those of ``words`` that are new."""
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids
-        return ids
+        new = {word: _LETTERS_AND_STOPS.fullmatch(word.lower()) for word in words if word not in self}
+        runs = [run for run in {parts[1] for parts in new.values() if parts} if run not in self]
+        if runs:
+            self.update(zip(runs, self.encode_letters(runs), strict=True))
+        for word, parts in new.items():
+            if parts is None:
+                self[word] = self.encode(word)
+            elif parts[2]:
+                if parts[2] not in self:
+                    self[parts[2]] = self.encode(parts[2])
+                self[word] = self[parts[1]] + self[parts[2]]
+            else:
+                self[word] = self[parts[1]]
 
 
 _WORDS: dict[str, WordIds] = {}
@@ -70,8 +84,10 @@ _WORDS: dict[str, WordIds] = {}
 
 def token_ids(text: str, path: str) -> bytes:
     """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-    words = _WORDS.get(path) or _WORDS.setdefault(path, WordIds(path))
-    return b"".join([words[w] for w in text.replace("\n", " ").split(" ")])
+    known = _WORDS.get(path) or _WORDS.setdefault(path, WordIds(path))
+    words = text.replace("\n", " ").split(" ")
+    known.learn(words)
+    return b"".join(map(known.__getitem__, words))
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
