@@ -88,10 +88,14 @@ def count_quantiles(keypoints: DataFrame, photos: DataFrame, frames: DataFrame,
 
 
 def photo_descriptors(keypoints: DataFrame, photos: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``item_id, kp_id, descriptor``: valid descriptors of photos, each (item_id, kp_id) once."""
+    """``item_id, kp_id, descriptor``: valid descriptors of photos, each (item_id, kp_id) once.
+
+    Repeats go before the join: grouping after it would reuse its partitioning by item, and
+    a photo with very many keypoints would stay in one task.
+    """
     ids = photos.select(F.col("photo_id").alias("item_id")).distinct()
-    valid = keypoints.where(valid_descriptor(width)).join(ids, "item_id", "left_semi")
-    return valid.groupBy("item_id", "kp_id").agg(F.first("descriptor").alias("descriptor"))
+    once = keypoints.where(valid_descriptor(width)).groupBy("item_id", "kp_id").agg(F.first("descriptor").alias("descriptor"))
+    return once.join(ids, "item_id", "left_semi")
 
 
 def fit_codebook(descriptors: DataFrame, k: int = 400, max_iter: int = 20, seed: int = 1) -> list[list[float]]:

@@ -146,7 +146,10 @@ def caption_words_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def caption_beam_search(spark: SparkSession, tables_dir: str, beam: int = 3, max_len: int = 20) -> DataFrame:
-    """Best captions for every test image by beam search over its label's next-token model."""
+    """Best captions for every test image by beam search over its label's next-token model.
+
+    The search runs once for each label, since images of a label share its model and so its captions.
+    """
     dataset, _ = caption_dataset(spark, tables_dir)
     vocab = read_dictionary(spark, vocabulary_file(spark, tables_dir), "vocabulary")
     ids = {r["word"]: r["word_id"] for r in vocab.where(F.col("word").isin(cap.START, cap.END)).collect()}
@@ -161,12 +164,13 @@ def caption_beam_search(spark: SparkSession, tables_dir: str, beam: int = 3, max
         .distinct()
         .join(labels, "image_id")
         .join(model.select("label").distinct(), "label", "left_semi")
-        .select(F.col("image_id").alias("item_id"), "label")
+        .select("image_id", "label")
     )
-    beams = cap.beam_search(images, model, ids[cap.START], ids[cap.END], beam=beam, max_len=max_len, key="label")
+    searched = images.select("label", F.col("label").alias("item_id")).distinct()
+    beams = cap.beam_search(searched, model, ids[cap.START], ids[cap.END], beam=beam, max_len=max_len, key="label")
     decoded = cap.decode_tokens(beams, vocab, key=["item_id", "rank"], drop_ids=[ids[cap.START], ids[cap.END]])
-    return decoded.select(
-        F.col("item_id").alias("image_id"), "rank", "token_ids", "sentence", F.exp("logprob").alias("probability")
+    return images.join(decoded.withColumnRenamed("item_id", "label"), "label").select(
+        "image_id", "rank", "token_ids", "sentence", F.exp("logprob").alias("probability")
     )
 
 
