@@ -1,5 +1,6 @@
 """The document operators against brute-force versions, on small texts made up for the tests."""
 
+import os
 import random
 import re
 import zlib
@@ -107,8 +108,6 @@ def test_benchmark_passages_are_found_with_changed_words(spark):
 
 
 def test_packing_places_every_token_once(spark):
-    import os
-
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -198,3 +197,16 @@ def test_quality_model_tells_held_out_documents_apart(spark):
 )
 def test_pages_are_laid_out(html, text):
     assert html_text.visible_text(html) == text
+
+
+def test_words_encoded_together_give_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    parts = [" ", "  ", "\n", "\t", "\r\n", "Word", "größe", "É", "É", "İ", "K", "don't", "'s", "x1", "1,000.5", "..", "a.b,", "日本", " ", "́", "<|endoftext|>", "\x00"]
+    draw = random.Random(3)
+    for _ in range(2000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
+        expected = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert packing.token_ids(text, path) == expected, text
