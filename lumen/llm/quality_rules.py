@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,12 @@ from lumen.session import work_path
 #: Each statistic with the standard deviation below which its spread is not believed.
 #: Without that floor, a statistic that is 0 for most documents would reject the first that isn't.
 STATISTICS = {"word_length": 0.08, "symbols": 0.25, "capitals": 0.25, "repeats": 0.4, "line_repeats": 0.4}
-#: The share of documents that the estimates are made from.
-CORE = 0.75
+#: The share of documents that the search is made with. Up to as many others may be outliers, however alike.
+CORE = 0.5
+#: Once the bulk is found, documents within this probability of its chi-squared distance make the final estimate.
+BULK = 0.975
+#: The search ends when no determinant's logarithm falls by more than this.
+LEAST_FALL = 1e-3
 #: Rejected beyond this probability of a chi-squared distance. Real statistics have longer tails than normal ones.
 CONFIDENCE = 1 - 1e-9
 #: A group's estimate counts as much as its language's when it has this many documents.
@@ -99,66 +105,104 @@ def measured(docs: DataFrame) -> DataFrame:
     return df.select("*", failed.alias("base_failed"), F.array(*_vector()).alias("_vector"), *group)
 
 
-def _moments(points: DataFrame, by: list[str]) -> DataFrame:
-    """Count, means and central products of ``_vector`` for each group."""
-    v, p = [F.col("_vector")[i] for i in range(len(STATISTICS))], range(len(STATISTICS))
-    sums = [F.avg(v[i]).alias(f"m{i}") for i in p] + [F.covar_pop(v[i], v[j]).alias(f"s{i}{j}") for i in p for j in range(i + 1)]
-    return points.groupBy(*by).agg(F.count("*").alias("n"), *sums)
+def _moments(points: DataFrame, by: list[str], factor: float = 1.0) -> DataFrame:
+    """Count, means and central products, times ``factor``, of ``_vector`` for each group."""
+    p = range(len(STATISTICS))
+    sums = [f"avg(_vector[{i}]) as m{i}" for i in p] + [f"covar_pop(_vector[{i}], _vector[{j}]) * {factor!r}D as s{i}{j}" for i in p for j in range(i + 1)]
+    return points.groupBy(*by).agg(F.count("*").alias("n"), *map(F.expr, sums))
+
+
+def _medians(points: DataFrame, by: list[str]) -> DataFrame:
+    """The columns of ``_moments`` from medians and median deviations, without products of two statistics."""
+    p = range(len(STATISTICS))
+    middle = cut(points.groupBy(*by).agg(F.count("*").alias("n"), *[F.percentile_approx(F.col("_vector")[i], 0.5, 1000).alias(f"m{i}") for i in p]))
+    away = [F.percentile_approx(F.abs(F.col("_vector")[i] - F.col(f"m{i}")), 0.5, 1000) for i in p]
+    spread = [F.pow(1.4826 * away[i], F.lit(2.0)).alias(f"s{i}{i}") for i in p]
+    found = points.join(side(middle), by).groupBy(*by, "n", *[f"m{i}" for i in p]).agg(*spread)
+    return found.withColumns({f"s{i}{j}": F.lit(0.0) for i in p for j in range(i)})
 
 
 def _solved(moments: DataFrame) -> DataFrame:
-    """Adds the Cholesky factor of each group's covariance as columns ``l<row><column>``."""
-    floors = [x * x for x in STATISTICS.values()]
-    for i in range(len(floors)):
+    """Adds the Cholesky factor of each group's covariance as columns ``l<row><column>``, and ``_size``, the logarithm of its determinant.
+
+    Each column uses those before it. ``moments`` should come from ``cut``, since its columns are used many times.
+    """
+    steps = []
+    for i, floor in enumerate(STATISTICS.values()):
         for j in range(i + 1):
-            rest = F.col(f"s{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
-            moments = moments.withColumn(f"l{i}{j}", F.sqrt(rest + floors[i]) if i == j else rest / F.col(f"l{j}{j}"))
-    return moments
+            rest = " - ".join([f"s{i}{j}", *[f"l{i}{k} * l{j}{k}" for k in range(j)]])
+            steps.append(f"sqrt({rest} + {floor * floor!r}D) as l{i}{j}" if i == j else f"({rest}) / l{j}{j} as l{i}{j}")
+    size = " + ".join(f"2 * ln(l{i}{i})" for i in range(len(STATISTICS)))
+    return moments.selectExpr("*", *steps, f"{size} as _size")
 
 
 def _distance() -> Column:
     """The squared Mahalanobis distance of ``_vector`` from its group's centre, by forward substitution."""
-    solved: list[Column] = []
+    solved: list[str] = []
     for i in range(len(STATISTICS)):
-        done = sum((F.col(f"l{i}{k}") * solved[k] for k in range(i)), F.lit(0.0))
-        solved.append((F.col("_vector")[i] - F.col(f"m{i}") - done) / F.col(f"l{i}{i}"))
-    return sum((x * x for x in solved), F.lit(0.0))
+        done = "".join(f" - l{i}{k} * {solved[k]}" for k in range(i))
+        solved.append(f"((_vector[{i}] - m{i}{done}) / l{i}{i})")
+    return F.expr(" + ".join(f"power({x}, 2)" for x in solved))
 
 
-def _concentrated(points: DataFrame, estimates: DataFrame, by: list[str]) -> DataFrame:
-    """Moments of the CORE share of each group's points that lie nearest to the estimate."""
-    near = points.join(side(estimates), by).withColumn("_d", _distance()).select(*points.columns, "_d")
-    limits = near.groupBy(*by).agg(F.percentile_approx("_d", CORE, 1000).alias("_limit"))
-    core = near.join(limits, by).where("_d <= _limit")
-    # A core has a smaller spread than the whole; this factor makes up for it if the bulk is normal.
+def _concentrated(points: DataFrame, estimates: DataFrame, by: list[str], share: float = CORE) -> DataFrame:
+    """Moments of each group's points that lie nearest to the estimate.
+
+    These are the CORE share of them and, for a larger ``share``, all within that probability.
+    """
     k = len(STATISTICS)
-    factor = CORE / _chi_squared_below(chi_squared_quantile(CORE, k), k + 2)
-    moments = _moments(core, by)
-    return moments.withColumns({c: F.col(c) * factor for c in moments.columns if c[0] == "s" and c[1:].isdigit()})
+    near = points.join(side(estimates), [c for c in by if c in points.columns]).select(*by, "_vector", _distance().alias("_d"))
+    limits = cut(near.groupBy(*by).agg(F.percentile_approx("_d", CORE, 1000).alias("_limit")))
+    within = F.col("_limit") if share == CORE else F.greatest("_limit", F.lit(chi_squared_quantile(share, k)))
+    # A core has a smaller spread than the whole; this factor makes up for it if the bulk is normal.
+    factor = share / _chi_squared_below(chi_squared_quantile(share, k), k + 2)
+    return _moments(near.join(side(limits), by).where(F.col("_d") <= within), by, factor)
+
 
+def _densest(points: DataFrame, starts: list[DataFrame], by: list[str], blended: Callable[[DataFrame], DataFrame] = lambda x: x) -> DataFrame:
+    """The estimate of each group's bulk: of all cores found from ``starts``, the one with the least determinant.
 
-def fit(points: DataFrame, steps: int = 2) -> DataFrame:
+    Each start is concentrated until its determinant stops falling. ``blended`` is applied
+    to the moments of every round.
+    """
+    keys = [*by, "_start"]
+    found = reduce(DataFrame.unionByName, [x.withColumn("_start", F.lit(i)) for i, x in enumerate(starts)])
+    found = cut(_solved(cut(found))).withColumn("_size", F.lit(math.inf))
+    rest = [c for c in found.columns if c not in keys]
+    falling = True
+    while falling:
+        closer = cut(_solved(cut(blended(_concentrated(points, found, keys)))))
+        both = found.withColumn("_before", F.col("_size")).unionByName(closer, allowMissingColumns=True)
+        both = both.groupBy(*keys).agg(F.min_by(F.struct(*rest), "_size").alias("_best"), F.max("_before").alias("_before"))
+        both = cut(both.select(*keys, "_best.*", "_before"))
+        falling = not both.where(F.col("_before") > F.col("_size") + LEAST_FALL).isEmpty()
+        found = both.drop("_before")
+    found = found.groupBy(*by).agg(F.min_by(F.struct(*rest), F.struct("_size", "_start")).alias("_best")).select(*by, "_best.*")
+    return cut(_solved(cut(blended(_concentrated(points, cut(found), by, BULK)))))
+
+
+def fit(points: DataFrame) -> DataFrame:
     """Robust centre and covariance factor for each ``_lang`` and ``_source`` of ``measured`` rows.
 
-    Each language's estimate starts from all its documents that pass the fixed limits and
-    is concentrated in ``steps`` rounds; the same rounds then refine it for each source.
-    A source's estimate is blended with its language's by its number of documents, so that
-    one with few documents has a usable estimate too.
+    Each language's estimate is searched from the mean and from the medians of all its
+    documents that pass the fixed limits; each source's from its language's estimate and its
+    own medians. A source's estimate is blended with its language's by its number of
+    documents, so that one with few documents has a usable estimate too.
     """
     # Filtered only once it is written: a filter moved below the statistics would compute them again in each condition.
     points = cut(points.select("_lang", "_source", "_vector", "base_failed")).where("not base_failed")
-    language = cut(_solved(_moments(points, ["_lang"])))
-    for _ in range(steps):
-        language = cut(_solved(_concentrated(points, language, ["_lang"])))
+    language = _densest(points, [_moments(points, ["_lang"]), _medians(points, ["_lang"])], ["_lang"])
     numbers = [c for c in language.columns if c[0] in "ms" and c[1:].isdigit()]
     prior = language.select("_lang", *[F.col(c).alias(f"p_{c}") for c in numbers])
-    own = cut(points.select("_lang", "_source").distinct().join(side(language), "_lang"))
     weight = PRIOR_DOCUMENTS / (F.col("n") + PRIOR_DOCUMENTS)
-    for _ in range(steps):
-        blended = _concentrated(points, own, ["_lang", "_source"]).join(side(prior), "_lang")
-        blended = blended.select("_lang", "_source", "n", *[(F.col(c) * (1 - weight) + F.col(f"p_{c}") * weight).alias(c) for c in numbers])
-        own = cut(_solved(blended))
-    return own
+
+    def blended(moments: DataFrame) -> DataFrame:
+        both = [(F.col(c) * (1 - weight) + F.col(f"p_{c}") * weight).alias(c) for c in numbers]
+        return moments.join(side(prior), "_lang").select(*[c for c in moments.columns if c not in numbers], *both)
+
+    by = ["_lang", "_source"]
+    medians = cut(_medians(points, by))
+    return _densest(points, [medians.select(*by).join(side(language.select("_lang", "n", *numbers)), "_lang"), medians], by, blended)
 
 
 def judged(rows: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -85,6 +85,13 @@ def test_outliers_are_rejected_and_ordinary_documents_kept(spark):
     assert quality_rules.document_quality(docs.limit(0)).count() == 0
 
 
+def test_alike_outliers_are_rejected_up_to_nearly_half_of_a_source(spark):
+    good = [prose(100 + s, s) for s in range(120)]
+    bad = [" ".join(w + "###" for w in prose(100 + s, 200 + s).split()) for s in range(80)]
+    rows = quality_rules.document_quality(table(spark, good + bad, 1)).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True] * 120 + [False] * 80
+
+
 def test_lines_on_many_sites_go_and_copied_pages_stay_whole(spark):
     shared, local = "this line stands on every site", "this line stands on few sites"
     texts = [f"{shared}\n{prose(30, s)}\n{local if s % 12 < 9 else 'short'}" for s in range(24)]
