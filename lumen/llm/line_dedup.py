@@ -7,58 +7,58 @@ from pyspark.sql import functions as F
 
 from lumen.llm.tables import cut, side, text_key
 
-_WORD = r"[^\x20\x09-\x0D]+"
-
-
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _line_hash(line: Column, min_words: int) -> Column:
-    """A hash of the trimmed line; null if it has fewer than ``min_words`` words."""
-    enough = line.rlike(rf"{_WORD}(?:[\x20\x09-\x0D]+{_WORD}){{{min_words - 1}}}")
-    return F.when(enough, F.xxhash64(F.trim(line)))
+def _line_hash(line: Column) -> Column:
+    """A hash of the trimmed line; null if it has fewer than five words."""
+    return F.when(line.rlike(r"[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){4}"), F.xxhash64(F.trim(line)))
 
 
-def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, min_words: int = 5, precision: int = 8) -> DataFrame:
-    """``line``: hashes of the lines of ``docs`` that at least ``min_sites`` distinct sites hold.
+def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, precision: int = 8) -> DataFrame:
+    """``line``: hashes of the lines that at least ``min_sites`` distinct sites hold, in at least as many different texts.
 
-    Every task sketches the sites of each line with HyperLogLog (2^precision registers), and
-    the sketches merge in one aggregation, so a line on every page moves one small row per
-    task. Lines whose estimate lies within three standard errors of the threshold, or one
-    site, are counted exactly. A null site counts as one site of its own.
+    The texts tell boilerplate from a page that many sites copied: its lines are on many
+    sites too, but always in the same text. Every task sketches the sites and the texts of
+    each line with HyperLogLog (2^precision registers), and the sketches merge in one
+    aggregation, so a line on every page moves one small row per task. Lines with an estimate
+    within three standard errors of the threshold, or one, are counted exactly. A null site
+    counts as one site of its own.
     """
-    lines = docs.select(F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit("\0"))).alias("site"), F.explode(F.array_distinct(_lines(F.col("text")))).alias("text"))
-    lines = lines.select("site", _line_hash(F.col("text"), min_words).alias("line")).where("line is not null")
+    lines = docs.select(F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit("\0"))).alias("site"), text_key().alias("page"), F.explode(F.array_distinct(_lines(F.col("text")))).alias("text"))
+    lines = lines.select("site", "page", _line_hash(F.col("text")).alias("line")).where("line is not null")
     margin = max(1.0, 3 * 1.04 / 2 ** (precision / 2) * min_sites)
-    sketched = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("sites"))
-    spread = cut(sketched.where(F.col("sites") >= min_sites - margin))
-    near = spread.where(F.col("sites") <= min_sites + margin)
-    exact = lines.join(side(near.select("line")), "line").distinct().groupBy("line").count().where(F.col("count") >= min_sites)
-    return cut(spread.where(F.col("sites") > min_sites + margin).select("line").unionByName(exact.select("line")))
+    estimate = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, precision))
+    fewest = F.least(estimate("site"), estimate("page")).alias("fewest")
+    spread = cut(lines.groupBy("line").agg(fewest).where(F.col("fewest") >= min_sites - margin))
+    near = spread.where(F.col("fewest") <= min_sites + margin)
+    exact = lines.join(side(near.select("line")), "line").groupBy("line").agg(F.count_distinct("site").alias("sites"), F.count_distinct("page").alias("pages"))
+    exact = exact.where((F.col("sites") >= min_sites) & (F.col("pages") >= min_sites))
+    return cut(spread.where(F.col("fewest") > min_sites + margin).select("line").unionByName(exact.select("line")))
 
 
-def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, min_words: int = 5) -> DataFrame:
+def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, plus ``lines_removed`` (long).
 
-    A line of at least ``min_words`` words is boilerplate if ``min_sites`` sites hold it. A
-    document with more than half of its characters in such lines is a copy of a page that
-    many sites hold, not a page with boilerplate around it: it stays whole, for near-duplicate
-    removal to judge. Null and empty texts stay as they are.
+    A line of five words or more is boilerplate if ``min_sites`` sites hold it in as many different
+    texts, and goes from every document; one with nothing else is left empty. Exact copies of
+    a page keep its own lines, for near-duplicate removal to judge. Null and empty texts stay
+    as they are.
     """
-    boilerplate = widespread_lines(docs, site, min_sites, min_words)
+    boilerplate = widespread_lines(docs, site, min_sites)
     found = docs.select(text_key().alias("_key"), F.explode(F.array_distinct(_lines(F.col("text")))).alias("_text"))
-    found = found.select("_key", _line_hash(F.col("_text"), min_words).alias("line")).where("line is not null").join(side(boilerplate), "line")
+    found = found.select("_key", _line_hash(F.col("_text")).alias("line")).where("line is not null").join(side(boilerplate), "line")
     found = cut(found.groupBy("_key").agg(F.collect_set("line").alias("_found")))
     joined = docs.withColumn("_key", text_key()).join(side(found, F.size("_found") + 1), "_key", "left")
 
     def kept(line: Column) -> Column:
-        return ~F.array_contains("_found", F.coalesce(_line_hash(line, min_words), F.lit(0)))
+        return ~F.array_contains("_found", F.coalesce(_line_hash(line), F.lit(0)))
 
     rest = F.filter(_lines(F.col("text")), kept)
     joined = joined.withColumn("_rest", F.when(F.col("_found").isNotNull(), rest))
     text = F.array_join("_rest", "\n")
-    cut_down = F.col("_rest").isNotNull() & (2 * F.length(text) >= F.length("text"))
+    cut_down = F.col("_rest").isNotNull()
     removed = F.when(cut_down, F.size(_lines(F.col("text"))) - F.size("_rest")).otherwise(0).cast("long")
     columns = [F.when(cut_down, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"]
     return joined.select(*columns, removed.alias("lines_removed"))

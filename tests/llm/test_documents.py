@@ -101,6 +101,13 @@ def test_lines_on_many_sites_go_and_copied_pages_stay_whole(spark):
     assert [r.lines_removed for r in rows] == [1] * 24 + [0] * 14
 
 
+def test_lines_of_short_pages_go_too(spark):
+    menu = "home news contact about this site and its many makers"
+    texts = [f"{menu}\nentry {s}" for s in range(12)] + [menu]
+    rows = line_dedup.remove_widespread_lines(table(spark, texts, 12)).orderBy("doc_id").collect()
+    assert [(r.text, r.lines_removed) for r in rows] == [(f"entry {s}", 1) for s in range(12)] + [("", 1)]
+
+
 def test_benchmark_passages_are_found_with_changed_words(spark):
     items = [prose(30, 900), prose(13, 901), "too short", None, ""]
     changed = items[0].split()
