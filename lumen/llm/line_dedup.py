@@ -12,8 +12,8 @@ def _lines(text: Column) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    """A hash of the trimmed line; null if it has fewer than five words."""
-    return F.when(line.rlike(r"[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){4}"), F.xxhash64(F.trim(line)))
+    """A hash of the trimmed line; null if it holds white space only."""
+    return F.when(line.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(F.trim(line)))
 
 
 def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, precision: int = 8) -> DataFrame:
@@ -41,7 +41,7 @@ def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
 def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, plus ``lines_removed`` (long).
 
-    A line of five words or more is boilerplate if ``min_sites`` sites hold it in as many different
+    A line of any length is boilerplate if ``min_sites`` sites hold it in as many different
     texts, and goes from every document; one with nothing else is left empty. Exact copies of
     a page keep its own lines, for near-duplicate removal to judge. Null and empty texts stay
     as they are.

@@ -108,6 +108,12 @@ def test_lines_of_short_pages_go_too(spark):
     assert [(r.text, r.lines_removed) for r in rows] == [(f"entry {s}", 1) for s in range(12)] + [("", 1)]
 
 
+def test_short_lines_on_many_sites_go_too(spark):
+    texts = [f"{prose(30, s)}\nRights reserved.\nTop" for s in range(12)]
+    rows = line_dedup.remove_widespread_lines(table(spark, texts, 12)).orderBy("doc_id").collect()
+    assert [(r.text, r.lines_removed) for r in rows] == [(prose(30, s), 2) for s in range(12)]
+
+
 def test_benchmark_passages_are_found_with_changed_words(spark):
     items = [prose(30, 900), prose(13, 901), "too short", None, ""]
     changed = items[0].split()
