@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumen.llm import decontamination, html_text, line_dedup, packing, pii, quality_model, quality_rules, sharding, simhash, substring_dedup
+from lumen.llm import (
+    decontamination, fill_middle, hard_negatives, html_text, line_dedup, packing, pii, quality_model, quality_rules, sharding, simhash,
+    substring_dedup, warc,
+)
+from lumen.session import work_path
 from lumen.sources.tables import read_table
 
 
@@ -75,3 +81,25 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 2,048 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding and its five nearest rows of the same label.
+
+    Every seventh label is moved on by one first, so that the labels hold some noise.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in a web archive tells it, after all were written and read back."""
+    folder = work_path(spark, "warc", uuid.uuid4().hex)
+    index = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read_records(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the output and of the text rebuilt from it."""
+    return fill_middle.digests(read_table(spark, tables_dir, "documents"))
