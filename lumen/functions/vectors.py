@@ -41,19 +41,17 @@ def nearest_rows(X: np.ndarray, C: np.ndarray, tol: float = 1e-9) -> tuple[np.nd
     return best, np.einsum("ij,ij->i", diff, diff)
 
 
-def ratio_matches(A: np.ndarray, B: np.ndarray, ratio: float = 0.8) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of A whose nearest row of B is closer than ``ratio`` × the second nearest (Euclidean).
+def nearest_two(A: np.ndarray, B: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of A the index of its nearest row of B, and the two smallest distances (Euclidean).
 
     Candidates are ranked with one matrix product; the three closest per row are then
-    re-measured from differences, so the two distances compared are exact (for integer
-    descriptors the product itself is exact). Returns (index in A, index in B of the
-    nearest, nearest distance, second distance). With fewer than two rows in B nothing matches.
+    re-measured from differences, so the distances are exact (for integer descriptors the
+    product itself is exact). What B lacks is infinitely far.
     """
     A = np.asarray(A, dtype=np.float64)
     B = np.asarray(B, dtype=np.float64)
-    empty = (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0),) * 2
-    if A.shape[0] == 0 or B.shape[0] < 2:
-        return empty
+    if A.shape[0] == 0 or B.shape[0] == 0:
+        return np.zeros(A.shape[0], dtype=np.int64), np.full(A.shape[0], np.inf), np.full(A.shape[0], np.inf)
     m = min(3, B.shape[0])
     bb = np.einsum("ij,ij->i", B, B)[None, :]
     # rank candidates in row chunks so one large frame never builds a huge matrix
@@ -65,12 +63,21 @@ def ratio_matches(A: np.ndarray, B: np.ndarray, ratio: float = 0.8) -> tuple[np.
         cand[i : i + step] = np.argpartition(approx, m - 1, axis=1)[:, :m]
     diff = A[:, None, :] - B[cand]
     exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-    order = np.lexsort((cand, exact), axis=1)[:, :2]
+    order = np.lexsort((cand, exact), axis=1)
     rows = np.arange(A.shape[0])
-    first, second = order[:, 0], order[:, 1]
-    d1, d2 = exact[rows, first], exact[rows, second]
-    keep = d1 < ratio * d2
-    return rows[keep], cand[rows, first][keep], d1[keep], d2[keep]
+    first = order[:, 0]
+    return cand[rows, first], exact[rows, first], exact[rows, order[:, 1]] if m > 1 else np.full(A.shape[0], np.inf)
+
+
+def ratio_matches(A: np.ndarray, B: np.ndarray, ratio: float = 0.8) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of A whose nearest row of B is closer than ``ratio`` × the second nearest (Euclidean).
+
+    Returns (index in A, index in B of the nearest, nearest distance, second distance). With
+    fewer than two rows in B nothing matches.
+    """
+    first, d1, d2 = nearest_two(A, B)
+    keep = np.flatnonzero((d1 < ratio * d2) & (np.shape(B)[0] > 1))
+    return keep, first[keep], d1[keep], d2[keep]
 
 
 def fit_affine(src: np.ndarray, dst: np.ndarray) -> np.ndarray | None:

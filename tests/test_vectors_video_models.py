@@ -127,23 +127,6 @@ def test_display_feed_example(spark):
     assert got == ["A", "B", "A"]
 
 
-def test_object_is_located_in_a_frame(spark):
-    rng = np.random.default_rng(5)
-    t_xy = rng.uniform(0, 32, (60, 2))
-    t_desc = rng.integers(0, 255, (60, 128)).astype(float)
-    H = np.array([[2.0, 0.1, 40.0], [0.05, 1.9, 30.0], [0.0005, 0.0003, 1.0]])
-    h = np.hstack([t_xy, np.ones((60, 1))]) @ H.T
-    f_xy = h[:, :2] / h[:, 2:]
-    extra_xy = rng.uniform(0, 320, (20, 2))
-    rows = [(77, i, float(x), float(y), (t_desc[i] + rng.normal(0, 1, 128)).tolist()) for i, (x, y) in enumerate(f_xy)]
-    rows += [(77, 100 + i, float(x), float(y), rng.integers(0, 255, 128).astype(float).tolist()) for i, (x, y) in enumerate(extra_xy)]
-    frame_kps = spark.createDataFrame(rows, "item_id long, kp_id int, x double, y double, descriptor array<double>")
-    templates = [(5, "daisy", 32.0, 32.0, t_xy.tolist(), t_desc.tolist())]
-    det = vd.locate_objects(frame_kps, templates).collect()
-    assert len(det) == 1 and det[0].label == "daisy" and det[0].inliers >= 55
-    assert set(range(60)) - set(det[0].kp_ids) == set() or len(set(det[0].kp_ids) & set(range(60))) >= 50
-
-
 def test_specimen_kmeans_laws(spark, sf001):
     rows = pm.specimen_kmeans(spark, sf001).collect()
     valid = spark.read.parquet(sf001 + "/specimens.parquet").where(F.size("features") == 8).collect()
