@@ -210,27 +210,39 @@ def sessionize(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     request_id; retries of a request count once.
 
     Returns ``session_id, start_ts, end_ts, requests, intents`` (distinct non-null, ascending).
-    A conversation's id is the number of conversation starts at or before its first row in
-    the global (session, time) order: the rank of each row among rows and starts together,
-    minus its rank among rows. No step groups a whole session into one task.
     """
     once = requests.where(F.col("event_ts").isNotNull()).groupBy("request_id").agg(
         F.min_by(F.struct("session_id", "event_ts", "intent"), F.col("received_at")).alias("_r")
     ).select("request_id", "_r.session_id", "_r.event_ts", "_r.intent")
-    order = [F.col("event_ts"), F.col("request_id")]
-    rows = previous_in_order(once, "session_id", order, ["event_ts"])
-    gap = F.unix_micros("event_ts") - F.unix_micros("_prev_event_ts")
-    starts = rows.where(F.col("_prev_event_ts").isNull() | (gap > F.lit(gap_minutes * 60_000_000)))
+    intents = F.when(F.col("intent").isNull(), F.array().cast("array<string>")).otherwise(F.array("intent"))
+    single = once.select(
+        "session_id", F.col("event_ts").alias("start_ts"), F.col("event_ts").alias("end_ts"), F.lit(1).cast("long").alias("requests"),
+        intents.alias("intents"), "request_id",
+    )
+    return join_conversations(single, gap_minutes, ["request_id"])
+
+
+def join_conversations(parts: DataFrame, gap_minutes: int = 30, ties: list[str] | None = None) -> DataFrame:
+    """Joins parts of conversations of which none overlaps another, where at most ``gap_minutes`` lie between them.
+
+    ``parts`` and the result hold ``session_id, start_ts, end_ts, requests, intents``; ``ties``
+    orders parts that start together. A conversation's id is the number of conversation starts
+    at or before its first row in the global (session, time) order: the rank of each row among
+    rows and starts together, minus its rank among rows. No step groups a whole session into
+    one task.
+    """
+    rows = previous_in_order(parts, "session_id", [F.col("start_ts"), *map(F.col, ties or [])], ["end_ts"])
+    gap = F.unix_micros("start_ts") - F.unix_micros("_prev_end_ts")
+    starts = rows.where(F.col("_prev_end_ts").isNull() | (gap > F.lit(gap_minutes * 60_000_000)))
     both = rows.select("_pos", F.lit(1).alias("_row")).unionByName(starts.select("_pos", F.lit(0).alias("_row")))
     ranked = with_positions(both, [F.col("_pos"), F.col("_row")], name="_upos").where(F.col("_row") == 1)
     conv = ranked.select("_pos", (F.col("_upos") - F.col("_pos")).alias("_conv"))
-    labelled = rows.join(conv, "_pos")
-    return labelled.groupBy("_conv").agg(
+    return rows.join(conv, "_pos").groupBy("_conv").agg(
         F.first("session_id").alias("session_id"),
-        F.min("event_ts").alias("start_ts"),
-        F.max("event_ts").alias("end_ts"),
-        F.count("*").alias("requests"),
-        F.array_sort(F.collect_set("intent")).alias("intents"),
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("requests").alias("requests"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("intents")))).alias("intents"),
     ).drop("_conv")
 
 

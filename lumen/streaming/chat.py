@@ -3,149 +3,150 @@
 Each job reads the request log as a file stream, runs until it has caught up, and
 returns the final answer, which equals the batch answer over all rows whatever the
 arrival order: a request_id belongs to its earliest received row even when that row
-arrives last. Checkpoints, stored rows and per-batch answers live under the shared
-folder, so a restarted job resumes without repeating or losing rows.
+arrives last.
+
+Keyed state remembers which row of each request counts. What counts is stored by the UTC day
+of its event time, and a micro-batch works out anew only the days it touches, from their own
+rows. So it reads as much after a year as after a week. A day's answers are parts of the whole:
+a last read joins them over midnight. Checkpoints, stored rows and answers live under the
+shared folder, so a restarted job resumes without repeating or losing rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lumen.operators import chat as ch
 from lumen.session import work_path
+from lumen.sources.stages import path_exists
 from lumen.sources.tables import stream_table
-from lumen.streaming.sinks import read_latest, run_until_caught_up
-
-def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, "chat_requests").select("request_id", "session_id", "received_at", "body")
-
-
-def _dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, str]:
-    import hashlib
-
-    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    base = work_path(spark, "streams", name, key)
-    return base + "/out", base + "/history", base + "/checkpoint"
+from lumen.streaming.sinks import run_until_caught_up
 
+#: Stands for the day of requests without a usable event time.
+NO_DAY = "0000-00-00"
 
-def _usable(raw: DataFrame) -> DataFrame:
-    """Parsed usable requests of deduplicated raw rows."""
-    parsed = ch.parse_bodies(raw)
-    return parsed.where(F.col("reason").isNull()).select(
-        "request_id", "session_id", "received_at", "event_ts", "intent", "query", "parameters"
-    )
+_CHANGE = "request_id string, session_id string, arrived bigint, body string, day string, counts boolean, change bigint"
+_STATE = "arrived bigint, body string, day string, changes bigint"
 
 
-def _hour_key() -> Column:
-    """The UTC hour of a raw request's event time, read from its body (NULL when absent)."""
-    body_ts = F.try_to_timestamp(F.get_json_object(F.col("body"), "$.timestamp"))
-    hour = F.lit(3_600_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(body_ts) / hour) * hour)
+def event_day() -> Column:
+    """The UTC day of a raw request's event time, as text."""
+    stated = F.try_to_timestamp(F.get_json_object(F.col("body"), "$.timestamp"))
+    return F.coalesce(F.date_format(stated, "yyyy-MM-dd"), F.lit(NO_DAY))
 
 
-def incremental_batch(history: str, out: str, compute: Callable[[DataFrame], DataFrame], out_schema: str):
-    """foreachBatch body that keeps an exact answer per key under any arrival order.
+def _keep_earliest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a request's new rows change: the row that counts now, and the day that loses the one before.
 
-    The batch's raw rows are stored; every key touched by the batch, directly or through
-    a request_id it shares with stored rows, is recomputed from the stored rows after
-    folding each request_id to its earliest received row. Keys left without rows get a
-    tombstone, so the final read drops their old answer. A replayed batch overwrites its
-    own folders, so the log stays exactly-once.
+    ``change`` numbers a request's changes, so that the last one holds.
+    """
+    rank = lambda arrived, body: (arrived, body is not None, body or "")
+    rows = pd.concat(list(frames)).itertuples()
+    first = min(rows, key=lambda r: rank(r.arrived, r.body))
+    arrived, body, day, changes = state.get if state.exists else (None, None, None, 0)
+    if changes and rank(arrived, body) <= rank(first.arrived, first.body):
+        return
+    out = [(key[0], first.session_id, first.arrived, first.body, first.day, True, changes + 1)]
+    if changes and day != first.day:
+        out.append((key[0], None, None, None, day, False, changes + 1))
+    state.update((int(first.arrived), first.body, first.day, changes + 1))
+    yield pd.DataFrame(out, columns=[c.split()[0] for c in _CHANGE.split(", ")])
+
+
+def counted_requests(raw: DataFrame) -> DataFrame:
+    """The stream of changes to what counts. Its state holds one row for each request."""
+    dated = raw.select("request_id", "session_id", F.unix_micros("received_at").alias("arrived"), "body", event_day().alias("day"))
+    return dated.groupBy("request_id").applyInPandasWithState(_keep_earliest, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def stored_days(spark: SparkSession, history: str, days: list[str]) -> DataFrame:
+    """The raw requests that count on ``days``; only those days' files are opened."""
+    changes = spark.read.schema(f"{_CHANGE}, batch bigint").parquet(history).where(F.col("day").isin(days))
+    row = F.struct("session_id", F.timestamp_micros("arrived").alias("received_at"), "body", "counts")
+    last = changes.groupBy("day", "request_id").agg(F.max_by(row, "change").alias("r")).where("r.counts")
+    return last.select("day", "request_id", "r.session_id", "r.received_at", "r.body")
+
+
+def daily_batch(base: str, compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch body: stores a batch's changes by day and works out the answers of the days they touch.
+
+    ``compute`` gets those days' parsed requests, with a ``session_id`` that also holds the
+    day, and returns answers with their ``day``. A replayed batch replaces what it wrote before.
     """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
-        stored = spark.read.parquet(history).drop("batch")
-        fresh = spark.read.parquet(f"{history}/batch={batch_id}")
-        involved = stored.join(fresh.select("request_id").distinct(), "request_id", "left_semi")
-        keys = involved.select("_key").distinct()
-        rows = stored.join(keys, "_key", "left_semi")
-        candidates = stored.join(rows.select("request_id").distinct(), "request_id", "left_semi")
-        winners = ch.first_arrival(candidates).join(keys, "_key", "left_semi")
-        result = compute(winners)
-        done = result.select("_key").distinct()
-        tombs = keys.join(done, "_key", "left_anti")
-        cols = [c.split()[0] for c in out_schema.split(", ")]
-        filled = result.select("_key", *cols, F.lit(False).alias("_tomb"))
-        empty = tombs.select("_key", *[F.lit(None).cast(t).alias(c) for c, t in (x.split() for x in out_schema.split(", "))],
-                             F.lit(True).alias("_tomb"))
-        filled.unionByName(empty).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.persist()
+        days = [r.day for r in batch.select("day").distinct().collect()]
+        if days:
+            dated = batch.withColumn("batch", F.lit(number)).write.partitionBy("day", "batch").mode("overwrite")
+            dated.option("partitionOverwriteMode", "dynamic").parquet(f"{base}/history")
+            parsed = ch.parse_bodies(stored_days(spark, f"{base}/history", days)).where(F.col("reason").isNull())
+            compute(parsed.withColumn("session_id", F.struct("day", "session_id"))).write.mode("overwrite").parquet(f"{base}/out/batch={number}")
+            spark.createDataFrame([(d,) for d in days], "day string").write.mode("overwrite").parquet(f"{base}/days/batch={number}")
+        batch.unpersist()
 
     return run
 
 
-def _run_incremental(spark, tables_dir, name, key: Column, compute, out_schema: str) -> DataFrame:
-    out, history, ckpt = _dirs(spark, tables_dir, name)
-    raw = _raw_stream(spark, tables_dir).withColumn("_key", key)
-    body = incremental_batch(history, out, compute, out_schema)
-    run_until_caught_up(raw.writeStream.foreachBatch(body), ckpt)
-    key_type = "timestamp" if name == "hourly_intent_counts" else "string"
-    latest = read_latest(spark, out, ["_key"], f"_key {key_type}, {out_schema}, _tomb boolean")
-    return latest.where(~F.col("_tomb")).drop("_key", "_tomb")
+def _answers(spark: SparkSession, tables_dir: str, name: str, compute: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """Runs a stream until it has caught up, and returns each day's latest answers."""
+    base = work_path(spark, "streams", name, hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16])
+    changes = counted_requests(stream_table(spark, tables_dir, "chat_requests"))
+    run_until_caught_up(changes.writeStream.foreachBatch(daily_batch(base, compute)), base + "/checkpoint")
+    if not path_exists(spark, f"{base}/days"):
+        return spark.createDataFrame([], schema)
+    last = spark.read.parquet(f"{base}/days").groupBy("day").agg(F.max("batch").alias("batch"))
+    return spark.read.schema(f"{schema}, day string, batch int").parquet(f"{base}/out").join(last, ["day", "batch"]).drop("day", "batch")
 
 
-LATEST_SCHEMA = "session_id string, gallery string, updated_ts timestamp, request_id string"
+def _by_day(answers: DataFrame) -> DataFrame:
+    return answers.withColumns({"day": F.col("session_id.day"), "session_id": F.col("session_id.session_id")})
 
 
 def display_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session, the latest gallery state (NULL after a clear)."""
-
-    def compute(raw: DataFrame) -> DataFrame:
-        return ch.latest_display(ch.gallery_replies(_usable(raw))).withColumn("_key", F.col("session_id"))
-
-    return _run_incremental(spark, tables_dir, "display_latest_state", F.col("session_id"), compute, LATEST_SCHEMA)
-
-
-HOURLY_SCHEMA = "window_start timestamp, intent string, requests bigint, sessions bigint"
+    schema = "session_id string, gallery string, updated_ts timestamp, request_id string"
+    days = _answers(spark, tables_dir, "display_latest_state", lambda rows: _by_day(ch.latest_display(ch.gallery_replies(rows))), schema)
+    return ch.latest_display(days.withColumnRenamed("updated_ts", "event_ts"))
 
 
 def hourly_intent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and distinct sessions per UTC event hour and intent, retries counted once.
 
-    Each micro-batch recomputes only the hours it touches, however old they are, so late
-    requests are counted and a wrong timestamp in the future affects its own hour alone.
+    An hour lies within one day, so late requests are counted and a wrong timestamp in the
+    future affects its own hour alone.
     """
-
-    def compute(raw: DataFrame) -> DataFrame:
-        return ch.hourly_counts(_usable(raw)).withColumn("_key", F.col("window_start"))
-
-    return _run_incremental(spark, tables_dir, "hourly_intent_counts", _hour_key(), compute, HOURLY_SCHEMA)
-
-
-SESSION_SCHEMA = "session_id string, start_ts timestamp, end_ts timestamp, requests bigint, intents array<string>"
+    schema = "window_start timestamp, intent string, requests bigint, sessions bigint"
+    count = lambda rows: ch.hourly_counts(rows).withColumn("day", F.date_format("window_start", "yyyy-MM-dd"))
+    return _answers(spark, tables_dir, "hourly_intent_counts", count, schema)
 
 
 def chat_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Conversations per chat session split by more than 30 minutes of silence.
 
-    A late request can join or split conversations, so the sessions a batch touches
-    are recomputed from their stored requests.
+    A late request can join or split conversations of its day; those that go on over
+    midnight are joined at the end.
     """
-
-    def compute(raw: DataFrame) -> DataFrame:
-        return ch.sessionize(_usable(raw), gap_minutes).withColumn("_key", F.col("session_id"))
-
-    return _run_incremental(spark, tables_dir, "chat_sessions", F.col("session_id"), compute, SESSION_SCHEMA)
-
-
-FEED_SCHEMA = "session_id string, seq bigint, event_ts timestamp, request_id string, gallery string"
+    schema = "session_id string, start_ts timestamp, end_ts timestamp, requests bigint, intents array<string>"
+    days = _answers(spark, tables_dir, "chat_sessions", lambda rows: _by_day(ch.sessionize(rows, gap_minutes)), schema)
+    return ch.join_conversations(days, gap_minutes)
 
 
 def display_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session, the gallery updates pushed to the screen (non-empty changes only).
 
-    A late reply can change later emissions, so the feeds of the sessions a batch
-    touches are recomputed from their stored replies.
+    A day's feed begins with its first gallery, which goes if the day before ended with the same.
     """
-
-    def compute(raw: DataFrame) -> DataFrame:
-        return ch.display_feed(ch.gallery_replies(_usable(raw))).withColumn("_key", F.col("session_id"))
-
-    return _run_incremental(spark, tables_dir, "display_feed", F.col("session_id"), compute, FEED_SCHEMA)
+    schema = "session_id string, seq bigint, event_ts timestamp, request_id string, gallery string"
+    days = _answers(spark, tables_dir, "display_feed", lambda rows: _by_day(ch.display_feed(ch.gallery_replies(rows))), schema)
+    return ch.display_feed(days.withColumn("cleared", F.lit(False)))
 
 
 # ---------------------------------------------------------------- the batch answers in SQL (DuckDB), checked by the tests

@@ -82,3 +82,17 @@ def test_upload_stream_equals_batch_and_is_exactly_once(spark, tiny):
     rows = sorted((r.upload_id, r.predicted, round(r.probability, 9)) for r in again.collect())
     assert rows == sorted((r.upload_id, r.predicted, round(r.probability, 9)) for r in batch.collect())
     assert again.count() == again.select("upload_id").distinct().count() == streamed.count()
+
+
+def test_a_batch_opens_only_the_days_it_touches(spark, scratch):
+    """Two days of requests made up for the test; the second batch moves a request from one day to another."""
+    body = lambda day: f'{{"timestamp":"{day}T23:50:00Z","result":{{"parameters":{{"vehicles":"vehicles"}}}}}}'
+    rows = [(f"r{i}", "s", 10 + i, body(f"2026-01-0{1 + i % 2}"), f"2026-01-0{1 + i % 2}") for i in range(6)]
+    change = lambda rows, n: spark.createDataFrame([(*r, True, n) for r in rows], cs._CHANGE)
+    run = cs.daily_batch(scratch, lambda parsed: parsed.groupBy("session_id.day").count())
+    run(change(rows, 1), 0)
+    later = [("r9", "s", 99, body("2026-01-02"), "2026-01-02", True, 1), ("r1", None, None, None, "2026-01-02", False, 2)]
+    run(spark.createDataFrame(later, cs._CHANGE), 1)
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/batch=1").collect()] == [("2026-01-02", 3)]
+    plan = cs.stored_days(spark, f"{scratch}/history", ["2026-01-02"])._jdf.queryExecution().executedPlan().toString()
+    assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
