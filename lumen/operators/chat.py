@@ -45,13 +45,17 @@ def first_arrival(requests: DataFrame) -> DataFrame:
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add parsed body fields and ``reason`` (NULL when usable, else invalid_json or no_parameters).
 
-    A body is valid if it is one whole JSON value. Each field is read by its own path, so an
-    odd value elsewhere in the body does not hide it.
+    A body is valid if it is one whole JSON value, by the letter of the standard. Each field is
+    read by its own path, so an odd value elsewhere in the body does not hide it.
     """
     body = F.col("body")
-    valid = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "body string, _bad string", strict | {"columnNameOfCorruptRecord": "_bad"})
+    one = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    valid = F.coalesce(one & whole["_bad"].isNull(), F.lit(False))
     field = lambda path: F.when(valid, F.get_json_object(body, path))
-    parsed = requests.withColumn("_parameters", F.from_json(field("$.result.parameters"), "map<string,string>"))
+    given = F.from_json(body, "result struct<parameters: map<string,string>>", strict)["result"]["parameters"]
+    parsed = requests.withColumn("_parameters", F.when(valid, given))
     reason = F.when(~valid, F.lit("invalid_json")).when(F.col("_parameters").isNull(), F.lit("no_parameters"))
     return parsed.select(
         *requests.columns,

@@ -8,6 +8,7 @@ import pytest
 from lumen.functions import images as im
 from lumen.operators import photos as ph
 from lumen.operators import uploads as up
+from tests.png import encode_png
 
 SCHEMA = "photo_id long, path string, width int, height int, channels int, pixels binary"
 
@@ -79,15 +80,15 @@ def test_duplicates_need_equal_bytes_and_size(spark):
 
 def test_png_round_trip_and_resize():
     img = _img(5, 7, 3, 4)
-    assert (im.decode_png(im.encode_png(img)) == img).all()
+    assert (im.decode_png(encode_png(img)) == img).all()
     grey = _img(4, 4, 1, 5)
-    assert (im.decode_png(im.encode_png(grey)) == grey).all()
+    assert (im.decode_png(encode_png(grey)) == grey).all()
     r = im.resize_bilinear(np.arange(16, dtype=float).reshape(4, 4), 2, 2)
     assert r.shape == (2, 2) and r[0, 0] == 0.0
 
 
 def test_upload_statuses(spark):
-    png = im.encode_png(_img(16, 16, 3, 6))
+    png = encode_png(_img(16, 16, 3, 6))
     b64 = base64.b64encode(png).decode()
     # made-up payloads: a valid upload, a mislabelled type, no prefix, broken base64, not a PNG, null
     rows = [
@@ -107,7 +108,7 @@ def test_upload_statuses(spark):
 
 
 def test_decoded_uploads_load_with_the_image_reader(spark, scratch):
-    png = im.encode_png(_img(8, 8, 3, 7))
+    png = encode_png(_img(8, 8, 3, 7))
     df = spark.createDataFrame([(11, "data:image/png;base64," + base64.b64encode(png).decode())], "upload_id long, payload string")
     up.write_image_files(up.decode_uploads(df), scratch + "/images")
     loaded = spark.read.format("image").load(scratch + "/images").collect()
@@ -141,3 +142,12 @@ def test_descriptors_and_embeddings_have_fixed_widths(spark):
     assert [r.kp_id for r in kps] == list(range(len(kps)))
     emb = ph.embed_images(big).collect()
     assert len(emb) == 1 and len(emb[0].embedding) == 128
+
+
+def test_every_kind_of_png_is_decoded():
+    img = _img(13, 9, 3, 8)
+    assert (im.decode_png(encode_png(img, interlaced=True)) == img).all()
+    wide = img.astype(np.uint16) * 256 + 7
+    assert (im.decode_png(encode_png(wide)) == img).all() and (im.decode_png(encode_png(wide, interlaced=True)) == img).all()
+    dot = encode_png(np.full((1, 1, 1), 9, np.uint8), interlaced=True)
+    assert im.decode_png(dot).tolist() == [[[9]]] and im.decode_png(dot[:-20]) is None

@@ -46,3 +46,19 @@ def test_models_are_remembered_by_what_makes_them():
 
     assert [photos.loaded_model(f, "v1") for f in (one, one, two)] == ["one", "one", "two"]
     assert made == [1]
+
+
+def test_request_bodies_are_judged_strictly(spark):
+    """Bodies made up for the test; only the first three are usable."""
+    bodies = [
+        '{"result":{"parameters":{"a":"b","n":1.50,"o":{"x":[1]}}}}', '{"result":{"parameters":{}},"other":[1,"x"]}', ' {"result":{"parameters":{"a":null}}} ',
+        "{'result':{'parameters':{'a':'b'}}}", '{"result":{"parameters":{"a":"b\tc"}}}', '{"result":{"parameters":"{\\"a\\":\\"b\\"}"}}',
+        '{"result":{"parameters":["a"]}}', '{"result":{"parameters":{"a":"b"}}', '{"result":{"parameters":{"a":"b"}}} {}', '{"result":{"parameters":{"a":NaN}}}',
+        '{"result":{"parameters":null}}', '{"result":[]}', "[]", "", None, '{"result":{"parameters":{"a":"b"}}}, "x":1',
+    ]
+    rows = spark.createDataFrame([(f"r{i:02}", "s", i, b) for i, b in enumerate(bodies)], "request_id string, session_id string, received_at int, body string")
+    found = {r.request_id: r for r in chat.parse_bodies(rows).collect()}
+    reasons = [found[k].reason for k in sorted(found)]
+    assert reasons[:3] == [None] * 3
+    assert reasons[3:] == ["invalid_json"] * 2 + ["no_parameters"] * 2 + ["invalid_json"] * 3 + ["no_parameters"] * 3 + ["invalid_json"] * 3
+    assert found["r00"].parameters == {"a": "b", "n": "1.50", "o": '{"x":[1]}'} or found["r00"].parameters == {"a": "b", "n": "1.5", "o": '{"x":[1]}'}

@@ -5,11 +5,11 @@ import os
 
 import numpy as np
 
-from lumen.functions import images as im
 from lumen.operators import models as md
 from lumen.sources import files
 from lumen.sources.stages import materialize, stage_exists
 from lumen.sources.text import read_lines
+from tests.png import encode_png
 
 
 def test_vector_lines_round_trip(spark, scratch):
@@ -43,7 +43,7 @@ def test_labelled_files_and_images(spark, scratch):
     os.makedirs(f"{scratch}/frames/clip1", exist_ok=True)
     for j in (1, 2):
         with open(f"{scratch}/frames/clip1/new{j}.png", "wb") as f:
-            f.write(im.encode_png(np.full((4, 6, 3), j * 10, dtype=np.uint8)))
+            f.write(encode_png(np.full((4, 6, 3), j * 10, dtype=np.uint8)))
     # a corrupt file made up for the test: it must be skipped
     with open(f"{scratch}/frames/clip1/new3.png", "wb") as f:
         f.write(b"\x89PNG broken")

@@ -96,3 +96,31 @@ def test_a_batch_opens_only_the_days_it_touches(spark, scratch):
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/batch=1").collect()] == [("2026-01-02", 3)]
     plan = cs.stored_days(spark, f"{scratch}/history", ["2026-01-02"])._jdf.queryExecution().executedPlan().toString()
     assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_accuracy_is_the_same_in_any_arrival_order(spark, sf001):
+    """Labels arrive before their uploads and latest first, with a restart between all deliveries."""
+    folder, con = tempfile.mkdtemp(prefix="lumen-stream-"), duckdb.connect()
+    os.symlink(f"{sf001}/photos.parquet", f"{folder}/photos.parquet")
+    deliver = lambda table, part, where: con.execute(
+        f"COPY (SELECT * FROM '{sf001}/{table}.parquet' WHERE {where}) TO '{folder}/{table}_{part}.parquet' (FORMAT PARQUET)")
+    deliver("upload_labels", 0, "label_no % 3 = 2")
+    deliver("uploads", 0, "upload_id % 2 = 0")
+    us.upload_accuracy(spark, folder)
+    deliver("upload_labels", 1, "label_no % 3 = 0")
+    us.upload_accuracy(spark, folder)
+    deliver("upload_labels", 2, "label_no % 3 = 1")
+    deliver("uploads", 1, "upload_id % 2 = 1")
+    found = sorted(tuple(r) for r in us.upload_accuracy(spark, folder).collect())
+    scores = {r.upload_id: r.predicted for r in us.upload_scoring_stream(spark, folder).collect()}
+    given = {}
+    for upload, label, at, no in con.execute(f"SELECT upload_id, label, labelled_at, label_no FROM '{sf001}/upload_labels.parquet'").fetchall():
+        label = " ".join("".join(c if c in "abcdefghijklmnopqrstuvwxyz0123456789" else " " for c in (label or "").lower()).split())
+        if label and upload in scores:
+            given[upload] = max(given.get(upload, (at, no, label)), (at, no, label))
+    expected = {}
+    for upload, (_, _, label) in given.items():
+        n, correct = expected.get(label, (0, 0))
+        expected[label] = n + 1, correct + (scores[upload] == label)
+    assert found == sorted((label, n, c, c / n) for label, (n, c) in expected.items()) and found
+    assert sorted(tuple(r) for r in us.upload_accuracy(spark, folder).collect()) == found
