@@ -45,7 +45,42 @@ def with_positions(
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *by, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     pos = (F.col("_off") + F.col("_mid") - F.col("_first")).cast("long")
-    return ranged.join(offsets, ["_pid", *by]).withColumn(name, pos).drop("_pid", "_mid", "_first", "_off")
+    apart = offsets.select(*[F.col(c).alias(f"_by_{c}" if c in by else f"_its{c}" if c == "_pid" else c) for c in offsets.columns])
+    same = F.col("_pid") == F.col("_its_pid")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))  # a null group is a group too
+    return ranged.join(apart, same).withColumn(name, pos).drop("_pid", "_its_pid", "_mid", "_first", "_off", *[f"_by_{c}" for c in by])
+
+
+def previous_in_order(df: DataFrame, key: str, order: list, cols: list[str], pos: str = "_pos") -> DataFrame:
+    """Add ``_prev_<col>`` for each of ``cols``: the values of the previous row of the same key
+    in ``order`` (NULL for a key's first row), and ``pos``, the row's global position.
+
+    Rows get global positions from range partitions, and each row meets its predecessor by
+    an equi-join on position, a unique key. A key holding a large share of the rows is
+    spread over many partitions instead of being sorted in one task.
+    """
+    placed = with_positions(df, [F.col(key), *order], name=pos)
+    prev = placed.select(
+        (F.col(pos) + 1).alias(pos), F.col(key).alias("_prev_key"), *[F.col(c).alias(f"_prev_{c}") for c in cols]
+    )
+    joined = placed.join(prev, pos, "left")
+    same = F.col("_prev_key").eqNullSafe(F.col(key))
+    return joined.select(
+        *placed.columns, *[F.when(same, F.col(f"_prev_{c}")).alias(f"_prev_{c}") for c in cols]
+    )
+
+
+def with_runs(rows: DataFrame, starts: Column, name: str = "run", pos: str = "_pos") -> DataFrame:
+    """Number the runs of rows in the order of ``pos``: a new one begins where ``starts`` holds.
+
+    A row's run is the number of starts at or before it: its rank among rows and starts
+    together, minus its rank among rows. No step needs a run, or a key, in one task.
+    """
+    first = rows.where(starts).select(pos, F.lit(0).alias("_row"))
+    both = rows.select(pos, F.lit(1).alias("_row")).unionByName(first)
+    ranked = with_positions(both, [F.col(pos), F.col("_row")], name="_upos").where(F.col("_row") == 1)
+    return rows.join(ranked.select(pos, (F.col("_upos") - F.col(pos)).alias(name)), pos)
 
 
 def top_n(df: DataFrame, by: list[str], order: list[Column], n: int, rank: str = "rank") -> DataFrame:

@@ -239,6 +239,84 @@ def perplexity(train: DataFrame, scored: DataFrame, vocab_size: int, ids: str =
     )
 
 
+def batch_losses(batches: DataFrame, model: DataFrame) -> DataFrame:
+    """Mask-weighted cross-entropy of padded batches: ``batch, captions, tokens, loss``.
+
+    ``batches`` holds ``batch, label, input_ids, target_ids, mask``, ``model`` the probability
+    ``p`` of each ``label, prev_id, next_id``. Equal steps of a batch are counted before they
+    meet the model.
+    """
+    step = F.arrays_zip(F.col("input_ids").alias("prev_id"), F.col("target_ids").alias("next_id"), F.col("mask").alias("weight"))
+    steps = batches.select("batch", "label", F.explode(step).alias("s")).select("batch", "label", "s.*").where("weight > 0")
+    counted = steps.groupBy("batch", "label", "prev_id", "next_id").agg(F.sum("weight").cast("double").alias("w"))
+    losses = counted.join(model.select("label", "prev_id", "next_id", "p"), ["label", "prev_id", "next_id"]).groupBy("batch").agg(
+        F.sum("w").cast("long").alias("tokens"), (F.sum(-F.log("p") * F.col("w")) / F.sum("w")).alias("loss"))
+    return batches.groupBy("batch").agg(F.count("*").alias("captions")).join(losses, "batch").select("batch", "captions", "tokens", "loss")
+
+
+# ---------------------------------------------------------------- comparison with references
+
+
+def ngrams(words: str | Column, longest: int = 4) -> Column:
+    """Every run of 1 to ``longest`` words of an array, each as an array."""
+    w = F.col(words) if isinstance(words, str) else words
+
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (n - 1), F.lit(1)))
+        return F.when(F.size(w) >= n, F.transform(starts, lambda i: F.slice(w, i, n))).otherwise(F.array().cast("array<array<string>>"))
+
+    return F.concat(*map(runs, range(1, longest + 1)))
+
+
+def overlap(sentences: DataFrame, references: DataFrame) -> DataFrame:
+    """How much of each sentence its references hold: ``image_id, length, closest, grams, hits``.
+
+    ``sentences`` has ``image_id, words``, one a row; ``references`` any number an image.
+    ``grams`` and ``hits`` count the runs of 1 to 4 words. A run is hit at most as often as the
+    reference that holds it most often has it. ``closest`` is the length of the reference
+    nearest in length, the shorter on ties; 0 without a reference.
+    """
+    counts = lambda df, by: df.select(*by, F.explode(ngrams("words")).alias("gram")).groupBy(*by, "gram").agg(F.count("*").alias("n"))
+    numbered = references.distinct().withColumn("reference", F.xxhash64("words"))
+    most = counts(numbered, ["image_id", "reference"]).groupBy("image_id", "gram").agg(F.max("n").alias("most"))
+    hits = counts(sentences, ["image_id"]).join(most, ["image_id", "gram"], "left").groupBy("image_id").agg(
+        *[F.sum(F.when(F.size("gram") == n, F.least("n", F.coalesce("most", F.lit(0))))).alias(f"_h{n}") for n in range(1, 5)])
+    length = F.size("words")
+    near = sentences.select("image_id", length.alias("length")).join(references.select("image_id", length.alias("theirs")), "image_id").groupBy(
+        "image_id").agg(F.min_by("theirs", F.struct(F.abs(F.col("theirs") - F.col("length")), "theirs")).alias("closest"))
+    grams = F.array(*[F.greatest(length - (n - 1), F.lit(0)) for n in range(1, 5)])
+    return sentences.join(hits, "image_id", "left").join(near, "image_id", "left").select(
+        "image_id", length.alias("length"), F.coalesce("closest", F.lit(0)).alias("closest"), grams.alias("grams"),
+        F.array(*[F.coalesce(f"_h{n}", F.lit(0)) for n in range(1, 5)]).alias("hits"),
+    )
+
+
+def bleu(overlaps: DataFrame, by: list[str]) -> DataFrame:
+    """BLEU of all sentences of a group: ``by…, images, p1, p2, p3, p4, brevity, bleu``."""
+    total = overlaps.groupBy(*by).agg(
+        F.count("*").alias("images"), F.sum("length").alias("c"), F.sum("closest").alias("r"),
+        *[F.sum(F.col(a)[n - 1]).alias(f"{a}{n}") for n in range(1, 5) for a in ("grams", "hits")],
+    ).where("images > 0")
+    share = [F.when(F.col(f"grams{n}") > 0, F.col(f"hits{n}") / F.col(f"grams{n}")).otherwise(0.0) for n in range(1, 5)]
+    short = F.when(F.col("c") == 0, 0.0).when(F.col("c") >= F.col("r"), 1.0).otherwise(F.exp(1 - F.col("r") / F.col("c")))
+    scored = total.select(*by, "images", *[s.alias(f"p{n}") for n, s in enumerate(share, 1)], short.alias("brevity"))
+    return scored.withColumn("bleu", F.col("brevity") * F.pow(F.col("p1") * F.col("p2") * F.col("p3") * F.col("p4"), 0.25))
+
+
+def missing_words(dataset: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The caption tokens that a vocabulary lacks: ``word, n, images, in_training``."""
+    tokens = dataset.select("image_id", (F.col("split") == "train").alias("train"), F.explode("tokens").alias("word"))
+    lacking = tokens.join(vocab.select("word"), "word", "left_anti")
+    return lacking.groupBy("word").agg(F.count("*").alias("n"), F.countDistinct("image_id").alias("images"), F.max("train").alias("in_training"))
+
+
+def unknown_share(dataset: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Per split, the share of tokens that a vocabulary lacks: ``split, tokens, unknown, share``."""
+    tokens = dataset.select("split", F.explode("tokens").alias("word")).join(vocab.select("word", F.lit(0).alias("lacks")), "word", "left")
+    return tokens.groupBy("split").agg(F.count("*").alias("tokens"), F.sum(F.coalesce("lacks", F.lit(1))).alias("unknown")).withColumn(
+        "share", F.col("unknown") / F.col("tokens"))
+
+
 # ---------------------------------------------------------------- beam search
 
 

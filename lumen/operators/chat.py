@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumen.functions.ordering import with_positions
+from lumen.functions.ordering import previous_in_order, with_positions, with_runs
 from lumen.functions.paths import file_stem
 
 # the parts of a webhook body the jobs use; _corrupt catches bodies that are not valid JSON
@@ -189,25 +189,6 @@ def image_tag_answers(parsed: DataFrame, photos: DataFrame, tags: DataFrame) ->
 # ---------------------------------------------------------------- per-session sequences
 
 
-def previous_in_order(df: DataFrame, key: str, order: list, cols: list[str], pos: str = "_pos") -> DataFrame:
-    """Add ``_prev_<col>`` for each of ``cols``: the values of the previous row of the same key
-    in ``order`` (NULL for a key's first row), and ``pos``, the row's global position.
-
-    Rows get global positions from range partitions, and each row meets its predecessor by
-    an equi-join on position, a unique key. A key holding a large share of the rows is
-    spread over many partitions instead of being sorted in one task.
-    """
-    placed = with_positions(df, [F.col(key), *order], name=pos)
-    prev = placed.select(
-        (F.col(pos) + 1).alias(pos), F.col(key).alias("_prev_key"), *[F.col(c).alias(f"_prev_{c}") for c in cols]
-    )
-    joined = placed.join(prev, pos, "left")
-    same = F.col("_prev_key").eqNullSafe(F.col(key))
-    return joined.select(
-        *placed.columns, *[F.when(same, F.col(f"_prev_{c}")).alias(f"_prev_{c}") for c in cols]
-    )
-
-
 def sessionize(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Conversations per session: a new one starts when the gap to the previous request exceeds
     ``gap_minutes`` (exactly the gap continues it). Requests are ordered by event_ts, then
@@ -230,18 +211,12 @@ def join_conversations(parts: DataFrame, gap_minutes: int = 30, ties: list[str]
     """Joins parts of conversations of which none overlaps another, where at most ``gap_minutes`` lie between them.
 
     ``parts`` and the result hold ``session_id, start_ts, end_ts, requests, intents``; ``ties``
-    orders parts that start together. A conversation's id is the number of conversation starts
-    at or before its first row in the global (session, time) order: the rank of each row among
-    rows and starts together, minus its rank among rows. No step groups a whole session into
-    one task.
+    orders parts that start together.
     """
     rows = previous_in_order(parts, "session_id", [F.col("start_ts"), *map(F.col, ties or [])], ["end_ts"])
     gap = F.unix_micros("start_ts") - F.unix_micros("_prev_end_ts")
-    starts = rows.where(F.col("_prev_end_ts").isNull() | (gap > F.lit(gap_minutes * 60_000_000)))
-    both = rows.select("_pos", F.lit(1).alias("_row")).unionByName(starts.select("_pos", F.lit(0).alias("_row")))
-    ranked = with_positions(both, [F.col("_pos"), F.col("_row")], name="_upos").where(F.col("_row") == 1)
-    conv = ranked.select("_pos", (F.col("_upos") - F.col("_pos")).alias("_conv"))
-    return rows.join(conv, "_pos").groupBy("_conv").agg(
+    starts = F.col("_prev_end_ts").isNull() | (gap > F.lit(gap_minutes * 60_000_000))
+    return with_runs(rows, starts, "_conv").groupBy("_conv").agg(
         F.first("session_id").alias("session_id"),
         F.min("start_ts").alias("start_ts"),
         F.max("end_ts").alias("end_ts"),

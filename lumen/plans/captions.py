@@ -150,12 +150,11 @@ def caption_beam_search(spark: SparkSession, tables_dir: str, beam: int = 3, max
 
     The search runs once for each label, since images of a label share its model and so its captions.
     """
-    dataset, _ = caption_dataset(spark, tables_dir)
-    vocab = read_dictionary(spark, vocabulary_file(spark, tables_dir), "vocabulary")
+    dataset, built = caption_dataset(spark, tables_dir)
+    if built.where(F.col("word").isin(cap.START, cap.END)).count() < 2:  # hardly any training captions
+        return spark.createDataFrame([], "image_id bigint, rank int, token_ids array<bigint>, sentence string, probability double")
+    vocab = _loaded_vocabulary(spark, tables_dir)
     ids = {r["word"]: r["word_id"] for r in vocab.where(F.col("word").isin(cap.START, cap.END)).collect()}
-    out_schema = "image_id bigint, rank int, token_ids array<bigint>, sentence string, probability double"
-    if cap.START not in ids or cap.END not in ids:
-        return spark.createDataFrame([], out_schema)
     model = next_token_model(spark, tables_dir)
     labels = _photo_labels(spark, tables_dir)
     images = (
@@ -174,6 +173,48 @@ def caption_beam_search(spark: SparkSession, tables_dir: str, beam: int = 3, max
     )
 
 
+def _compared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each test image's best generated caption shares with the captions that people wrote."""
+    best = caption_beam_search(spark, tables_dir).where("rank = 1")
+    words = F.filter(F.split("sentence", " "), lambda w: w != "")
+    dataset, _ = caption_dataset(spark, tables_dir)
+    written = F.filter("tokens", lambda w: ~w.isin(cap.START, cap.END))
+    return cap.overlap(best.select("image_id", words.alias("words")), dataset.select("image_id", written.alias("words")))
+
+
+def caption_bleu(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BLEU of the generated captions of test images, by photo label."""
+    return cap.bleu(_compared(spark, tables_dir).join(_photo_labels(spark, tables_dir), "image_id"), ["label"])
+
+
+def caption_bleu_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same figures for all test images together: one row."""
+    return cap.bleu(_compared(spark, tables_dir), [])
+
+
+def caption_batch_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How badly the next-token model of their labels fits each batch of training captions."""
+    dataset, _ = caption_dataset(spark, tables_dir)
+    labels = dataset.select("caption_id", "image_id").join(_photo_labels(spark, tables_dir), "image_id").select("caption_id", "label")
+    return cap.batch_losses(caption_training_batches(spark, tables_dir).join(labels, "caption_id"), next_token_model(spark, tables_dir))
+
+
+def _loaded_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_dictionary(spark, vocabulary_file(spark, tables_dir), "vocabulary")
+
+
+def vocabulary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Caption words that the saved vocabulary lacks, and how often they occur."""
+    dataset, _ = caption_dataset(spark, tables_dir)
+    return cap.missing_words(dataset, _loaded_vocabulary(spark, tables_dir))
+
+
+def unknown_token_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split, the share of caption tokens that the saved vocabulary lacks."""
+    dataset, _ = caption_dataset(spark, tables_dir)
+    return cap.unknown_share(dataset, _loaded_vocabulary(spark, tables_dir))
+
+
 def caption_token_vectors(spark: SparkSession, tables_dir: str, size: int = 32, seed: int = 7) -> DataFrame:
     """Each caption's tokens replaced by learned word vectors, in token order.
 

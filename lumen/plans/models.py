@@ -15,11 +15,14 @@ from lumen.functions.paths import label_from_path
 from lumen.operators import embeddings as em
 from lumen.operators import keypoints as kp
 from lumen.operators import models as md
+from lumen.operators import objects as ob
 from lumen.operators import photos as ph
+from lumen.operators import video as vd
 from lumen.plans.embeddings import current_embeddings
 from lumen.plans.keypoints import photo_labels, photo_words
+from lumen.plans.video import clip_outlines
 from lumen.session import input_fingerprint, work_path
-from lumen.sources.stages import stage_exists
+from lumen.sources.stages import materialize, stage_exists
 from lumen.sources.tables import read_table, table_path
 
 SPLIT_SEED = 11
@@ -396,6 +399,112 @@ def descriptor_vote_evaluation(spark: SparkSession, tables_dir: str) -> tuple[Da
     return md.classification_metrics(voted, predicted="winner", probabilities=None), md.confusion(voted, labels, predicted="winner")
 
 
+# ---------------------------------------------------------------- choosing a photo classifier
+
+COMPARED = ("softmax", "tree", "bayes", "forest", "pixels")
+
+
+def _common_photos(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """The photos that every compared model can judge: ``photo_id, label, split, embedding, histogram``.
+
+    The codebook behind the histograms is learned from training photos alone.
+    """
+    photos = read_table(spark, tables_dir, "photos")
+    ok = ph.photo_inventory(photos).where("status = 'ok'").select("photo_id")
+    cache = em.usable_cache(em.parse_cache(read_table(spark, tables_dir, "bottlenecks"))).where(F.col("model_id") == em.CURRENT_MODEL)
+    rows = ph.photo_hash_split(photos).join(ok, "photo_id").join(cache.select("path", "embedding"), "path")
+    desc = kp.photo_descriptors(read_table(spark, tables_dir, "keypoints"), rows).withColumnRenamed("item_id", "photo_id")
+    desc = materialize(spark, path + "/descriptors", desc)
+    learned = desc.join(rows.where("split = 'training'").select("photo_id"), "photo_id", "left_semi")
+    if learned.isEmpty():
+        return rows.join(desc, "photo_id", "left_semi").select("photo_id", "label", "split", "embedding", F.array().cast("array<double>").alias("histogram"))
+    centers = kp.fit_codebook(learned, 400, 20, SPLIT_SEED)
+    materialize(spark, path + "/codebook", kp.codebook_table(spark, centers))
+    words = kp.word_histograms(kp.assign_words(desc, centers), len(centers), "photo_id").select("photo_id", F.col("features").alias("histogram"))
+    return rows.join(words, "photo_id").select("photo_id", "label", "split", "embedding", "histogram")
+
+
+def photo_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five photo classifiers learned from the same photos: test accuracy, and which one to serve.
+
+    The most accurate on validation photos is chosen, the earlier named on ties, and saved with
+    its label table under ``chosen_model_dir``; the codebook lies beside it. With fewer than two
+    labels to learn there is nothing to fit, and every model gives the only one.
+    """
+    path = chosen_model_dir(spark, tables_dir)
+    rows = materialize(spark, path + "/photos", lambda: _common_photos(spark, tables_dir, path))
+    labels = md.label_table(rows.where("split = 'training'"))
+    grey = pixel_features(read_table(spark, tables_dir, "photos")).select("photo_id", F.col("features").alias("grey"))
+    fits = {
+        "softmax": ("embedding", md.fit_softmax), "tree": ("histogram", lambda t: md.tune_tree(t, seed=SPLIT_SEED)[0]), "bayes": ("histogram", md.fit_bayes),
+        "forest": ("histogram", md.fit_forest), "pixels": ("grey", lambda t: md.fit_mlp(t, PIXEL_SIDE * PIXEL_SIDE, len(labels), max_iter=50)),
+    }
+    models, found = {}, []
+    for name in COMPARED:
+        column, fit = fits[name]
+        if len(labels) < 2:
+            scored = rows.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
+        else:
+            seen = md.as_features(rows.join(grey, "photo_id") if column == "grey" else rows, column)
+            models[name] = fit(md.index_labels(seen.where("split = 'training'"), labels))
+            scored = md.score(models[name], seen.where("split <> 'training'"), labels)
+        hit = lambda split: F.count_if((F.col("split") == split) & (F.col("label") == F.col("predicted")))
+        found.append((name, *scored.agg(hit("testing"), hit("validation")).first()))
+    best = max(found, key=lambda x: x[2])[0]
+    if models:
+        md.save_model(models[best], labels, f"{path}/{best}", spark)
+    tested = rows.where("split = 'testing'").count()
+    out = [(name, tested, right, right / tested if tested else None, name == best) for name, right, _ in found]
+    return spark.createDataFrame(out, "model string, test_photos long, correct long, accuracy double, chosen boolean")
+
+
+def chosen_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the comparison keeps its codebook and, under its name, the chosen model."""
+    return _model_dir(spark, tables_dir, "photo_comparison", ["photos", "bottlenecks", "keypoints"])
+
+
+# ---------------------------------------------------------------- objects in clips
+
+
+def clip_keypoints_in_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clip keypoints inside each located outline, with its photo and label: rows to train on."""
+    points = vd.frame_keypoints(read_table(spark, tables_dir, "clip_keypoints").withColumnRenamed("frame_id", "item_id")).withColumnRenamed("item_id", "frame_id")
+    outlines = clip_outlines(spark, tables_dir).select("video_id", "frame_no", "frame_id", "photo_id", "label", "outline")
+    return ob.label_points_in_regions(points, outlines).select("video_id", "frame_no", "frame_id", "photo_id", "label", "kp_id", "x", "y", "descriptor")
+
+
+def write_clip_training_rows(spark: SparkSession, tables_dir: str, path: str) -> None:
+    clip_keypoints_in_outlines(spark, tables_dir).write.mode("overwrite").parquet(path)
+
+
+def _clip_votes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    inside = clip_keypoints_in_outlines(spark, tables_dir)
+    shown = clip_outlines(spark, tables_dir).select("photo_id").distinct()
+    photos = ph.photo_inventory(read_table(spark, tables_dir, "photos")).where("status = 'ok'").join(shown, "photo_id", "left_anti").select("photo_id", "label")
+    desc = kp.photo_descriptors(read_table(spark, tables_dir, "keypoints"), photos).withColumnRenamed("item_id", "photo_id").join(photos, "photo_id")
+    labels = md.label_table(desc)
+    named = inside.select("video_id", "photo_id", "label", "descriptor")
+    if len(labels) < 2:
+        judged = named.withColumn("c", F.lit(0))
+    else:
+        tree = md.fit_tree(md.as_features(md.index_labels(desc, labels), "descriptor"), "gini", 5, 32)
+        judged = tree.transform(md.as_features(named, "descriptor")).withColumn("c", F.col("prediction").cast("int"))
+    keys = ["video_id", "photo_id", "label"]
+    votes = md.vote_shares(judged, keys, max(1, len(labels))).join(judged.groupBy(*keys).agg(F.count("*").alias("keypoints")), keys)
+    return votes.select(*keys, "keypoints", "shares", md.name_labels(F.col("winner_index"), labels or [None]).alias("winner")), labels
+
+
+def clip_object_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a tree learned from the other photos' keypoints makes of each object that shows in a clip."""
+    return _clip_votes(spark, tables_dir)[0]
+
+
+def clip_object_evaluation(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(accuracy, confusion matrix) of the winners."""
+    votes, labels = _clip_votes(spark, tables_dir)
+    return md.classification_metrics(votes, predicted="winner", probabilities=None), md.confusion(votes, labels, predicted="winner")
+
+
 # ---------------------------------------------------------------- the answer in SQL (DuckDB), checked by the tests
 
 STOPPING_DISTANCE_LINE_SQL = """

@@ -4,6 +4,8 @@ import math
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from lumen.functions.ordering import with_positions
 from lumen.operators import captions as cap
 from lumen.sources.text import read_dictionary, write_dictionary
@@ -72,10 +74,22 @@ def test_shards_are_even_and_repeatable(spark):
 
 
 def test_vocabulary_file_round_trip(spark, scratch):
-    vocab = spark.createDataFrame([("the", 9, 0), ("<S>", 5, 1), ("cat", 2, 2)], "word string, n long, word_id int")
+    vocab = spark.createDataFrame([("the", 9, 0), ("<S>", 5, 1), ("cat", 2, 2), ("</S>", 2, 3)], "word string, n long, word_id int")
     write_dictionary(vocab, scratch + "/vocab")
     back = sorted((r.word_id, r.word) for r in read_dictionary(spark, scratch + "/vocab").collect())
-    assert back == [(0, "the"), (1, "<S>"), (2, "cat")]
+    assert back == [(0, "the"), (1, "<S>"), (2, "cat"), (3, "</S>"), (4, "<UNK>")]
+
+
+@pytest.mark.parametrize("text", ["<S> 2\n\n</S> 2\n", "<S> 2\ncat 1\n", "the 3\n</S> 1\n", ""])
+def test_damaged_vocabulary_is_an_error(spark, tmp_path, text):
+    (tmp_path / "v.txt").write_text(text)
+    with pytest.raises(ValueError):
+        read_dictionary(spark, str(tmp_path / "v.txt"))
+
+
+def test_words_are_found_in_a_vocabulary_of_any_layout(spark, tmp_path):
+    (tmp_path / "v.txt").write_text("  <S>\t9 more\n</S>\n<UNK> 0\ncat 1 2 3")
+    assert sorted(tuple(r) for r in read_dictionary(spark, str(tmp_path / "v.txt")).collect()) == [(0, "<S>"), (1, "</S>"), (2, "<UNK>"), (3, "cat")]
 
 
 GOLDEN = {0: {1: .1, 2: .2, 3: .3, 4: .4}, 2: {5: .1, 6: .9}, 3: {1: .1, 7: .4, 8: .5}, 4: {1: .3, 9: .3, 10: .4}, 9: {1: .5, 11: .5}}
