@@ -231,6 +231,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = work_path(spark, "measured", uuid.uuid4().hex)
-    measured(docs).write.parquet(path)
+    whole = docs.select("text", "lang", "source", F.struct("*").alias("document"))  # its columns may have any names
+    measured(whole).drop("text").write.parquet(path)
     rows = spark.read.parquet(path)
-    return judged(rows, fit(rows)).where("kept").select(*docs.columns)
+    return judged(rows, fit(rows)).where("kept").select("document.*")

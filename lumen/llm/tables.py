@@ -35,6 +35,14 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def in_arrow(df: DataFrame, function, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package importable in the Python workers."""
     ship_package(df.sparkSession)
