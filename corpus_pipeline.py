@@ -22,7 +22,7 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts the lines that many sites print; ``n_chars`` follows the text."""
-    return line_dedup.with_length(line_dedup.remove_widespread_lines(docs)).select(*docs.columns)
+    return line_dedup.clean_lines(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
