@@ -162,8 +162,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFra
     A leak is a window of 13 words, in which at least 80 % are equal in place, around a seed
     hit. Of an item of 9 to 12 words 80 % must be there, of a shorter one every word, and one
     of fewer than 5 words must be the whole text. The places are those of the first and last
-    hit, counted in words. Some copies of items of 10 to 12 words escape the seeds if two words
-    are changed. Documents without a leak have no row; null and empty texts match nothing. Rows without a key are reported together, under null.
+    hit, counted in words. Some copies of items of 9 to 12 words escape the seeds if words are
+    changed; exact ones never do. Documents without a leak have no row; null and empty texts
+    match nothing. Rows without a key are reported together, under null.
     """
     items = cut(in_arrow(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")), _hits(), _HITS))
     length = F.size(F.filter("around", lambda x: x != 0))

@@ -27,6 +27,16 @@ def _line_hash(line: Column) -> Column:
     return F.when(line.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(F.trim(line)))
 
 
+def _exploded(texts: DataFrame) -> DataFrame:
+    """A row for each distinct line of ``text``: the other columns, ``line`` (its hash) and ``length``. White space is no line.
+
+    The other columns are worked out before the lines are dealt out, not once for each.
+    """
+    others = [c for c in texts.columns if c != "text"]
+    rows = texts.withColumn("lines", F.array_distinct(_lines(F.col("text")))).select(*others, F.explode("lines").alias("text"))
+    return rows.select(*others, _line_hash(F.col("text")).alias("line"), F.length("text").alias("length")).where("line is not null")
+
+
 def _spread(docs: DataFrame, site: str, min_sites: int, precision: int) -> DataFrame:
     """``line``: hashes of the lines that at least ``min_sites`` distinct sites hold, in at least as many different texts.
 
@@ -35,8 +45,8 @@ def _spread(docs: DataFrame, site: str, min_sites: int, precision: int) -> DataF
     small row per task. Lines with an estimate within three standard errors of the threshold,
     or one, are counted exactly.
     """
-    lines = docs.select(F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit("\0"))).alias("site"), text_key().alias("page"), F.explode(F.array_distinct(_lines(F.col("text")))).alias("text"))
-    lines = lines.select("site", "page", _line_hash(F.col("text")).alias("line")).where("line is not null")
+    sites = F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit("\0")))
+    lines = _exploded(docs.select(sites.alias("site"), text_key().alias("page"), "text")).select("site", "page", "line")
     margin = max(1.0, 3 * 1.04 / 2 ** (precision / 2) * min_sites)
     estimate = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, precision))
     fewest = F.least(estimate("site"), estimate("page")).alias("fewest")
@@ -58,10 +68,7 @@ def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10,
     null site counts as one site of its own.
     """
     spread = _spread(docs, site, min_sites, precision)
-    lines = F.array_distinct(_lines(F.col("text")))
-    total = F.aggregate(lines, F.lit(0), lambda n, x: n + F.length(x))
-    held = docs.select(text_key().alias("page"), total.alias("total"), F.explode(lines).alias("text"))
-    held = held.select("page", "total", F.length("text").alias("length"), _line_hash(F.col("text")).alias("line")).where("line is not null")
+    held = _exploded(docs.select(text_key().alias("page"), F.length("text").alias("total"), "text"))
     held = held.join(side(spread), "line").groupBy("page", "line").agg(F.max("length").alias("length"), F.max("total").alias("total"))
     pages = held.groupBy("page").agg(
         F.collect_list("line").alias("lines"), F.sum("length").alias("copied"), F.max("total").alias("total"), F.max_by("line", F.struct("length", "line")).alias("longest"))
@@ -105,8 +112,7 @@ def _cut_lines(docs: DataFrame, boilerplate: DataFrame, rest: str) -> DataFrame:
         hashes = boilerplate.toPandas()["line"].to_numpy(np.int64).view(np.uint64)
         return docs.withColumn(rest, _without(hashes)(F.col("text")))
     key, lines = unused(docs, "_key"), unused(docs, "_found")
-    found = docs.select(text_key().alias(key), F.explode(F.array_distinct(_lines(F.col("text")))).alias("text"))
-    found = found.select(key, _line_hash(F.col("text")).alias("line")).where("line is not null").join(boilerplate, "line")
+    found = _exploded(docs.select(text_key().alias(key), "text")).join(boilerplate, "line")
     joined = docs.withColumn(key, text_key()).join(found.groupBy(key).agg(F.collect_set("line").alias(lines)), key, "left")
     left = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(lines, F.coalesce(_line_hash(x), F.lit(0))))
     changed = F.struct(F.array_join(left, "\n").alias("text"), (F.size(_lines(F.col("text"))) - F.size(left)).cast("long").alias("removed"))

@@ -121,9 +121,9 @@ def test_benchmark_passages_are_found_with_changed_words(spark):
     texts = [f"{prose(40, 1)} {items[0].upper()}. {prose(5, 2)}", " ".join([prose(9, 3), *changed]), items[1], prose(200, 4), "too short", " ".join(items[0].split()[:9]), *ODD]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.leaks(table(spark, texts), benchmark).collect()}
-    assert found == {(0, 0), (1, 0), (2, 1)}
+    assert found == {(0, 0), (1, 0), (2, 1), (4, 2)}  # the short item is the whole text
     kept = decontamination.remove_leaking(table(spark, texts), benchmark)
-    assert {r.doc_id for r in kept.collect()} == set(range(3, len(texts)))
+    assert {r.doc_id for r in kept.collect()} == {3, *range(5, len(texts))}
     assert decontamination.leaks(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
