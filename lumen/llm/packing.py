@@ -30,6 +30,7 @@ ISLANDS = 2
 EPOCHS = 2
 CHILDREN = 12
 POPULATION = 4
+MOST_TASKS = 20_000
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
 #: Western letters in lower case, then ASCII punctuation but for the apostrophe, which may belong to a word.
@@ -216,12 +217,12 @@ def _packed(items: DataFrame, length: int, group_size: int) -> DataFrame:
 
     schema = "group long, island int, sizes array<long>, solutions array<array<int>>"
     state = dealt.select("group", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), "sizes", F.array().cast("array<array<int>>").alias("solutions"))
-    state = state.repartition("group", "island")
+    tasks = min(groups * ISLANDS, MOST_TASKS)  # a number, so that Spark doesn't merge small rows that take long
     for number in range(EPOCHS):
         if number:
             guests = state.select("group", ((F.col("island") + 1) % ISLANDS).alias("island"), F.slice("solutions", 1, 1).alias("guest"))
             state = state.join(guests, ["group", "island"]).select("group", "island", "sizes", F.concat("guest", "solutions").alias("solutions"))
-        state = cut(in_arrow(state, epoch(number), schema))
+        state = cut(in_arrow(state.repartition(tasks, "group", "island"), epoch(number), schema))
     best = state.groupBy("group").agg(F.min_by(F.col("solutions")[0], F.struct(F.array_max(F.col("solutions")[0]), "island")).alias("bins"))
     flat = dealt.join(best, "group").select("group", F.explode(F.arrays_zip("places", "sizes", "bins")).alias("x"))
     bins = flat.groupBy("group", F.col("x.bins").alias("bin")).agg(F.sort_array(F.collect_list(F.struct(F.col("x.places").alias("place"), F.col("x.sizes").alias("length")))).alias("own"))

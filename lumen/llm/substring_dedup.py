@@ -29,8 +29,9 @@ from lumen.llm.tables import cut, in_arrow
 WINDOW = 50
 GRAM = 24
 BLOCK_BYTES = 2 << 20
-#: Hashes are dealt over 2^RANGE_BITS ranges.
-RANGE_BITS = 10
+#: Hashes are dealt over 2^10 ranges at least, and over so many that none answers for more than about this much text.
+LEAST_RANGE_BITS, MOST_RANGE_BITS = 10, 24
+RANGE_BYTES = 32 << 20
 _LAST = np.iinfo(np.int64).max
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -229,7 +230,7 @@ def _loaded(batch: pa.RecordBatch, row: int) -> tuple[Block, list[np.ndarray]]:
     return Block(ids, lengths, data), answers
 
 
-def _asked(blocks: DataFrame, number: int, ask: Callable, kind: np.dtype, answer: Callable) -> DataFrame:
+def _asked(blocks: DataFrame, number: int, ask: Callable, kind: np.dtype, answer: Callable, range_bits: int) -> DataFrame:
     """``blocks`` with a column of answers to what each asks."""
 
     def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,9 +239,9 @@ def _asked(blocks: DataFrame, number: int, ask: Callable, kind: np.dtype, answer
                 block, answers = _loaded(batch, row)
                 asked = ask(block, *answers)
                 keys = asked["key"] if asked.dtype.names else asked
-                at = np.searchsorted(keys >> np.uint64(64 - RANGE_BITS), np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64))
+                at = np.searchsorted(keys >> np.uint64(64 - range_bits), np.arange((1 << range_bits) + 1, dtype=np.uint64))
                 if kind is _ANCHOR_KEY:
-                    bits, asked = keys >> np.uint64(24 - RANGE_BITS), np.zeros(len(keys), kind)
+                    bits, asked = keys >> np.uint64(24 - range_bits), np.zeros(len(keys), kind)
                     asked["low"], asked["high"] = bits & np.uint64(0xFFFFFFFF), bits >> np.uint64(32) & np.uint64(0xFF)
                 ranges = np.flatnonzero(np.diff(at))
                 bodies = [asked[at[r] : at[r + 1]].tobytes() for r in ranges]
@@ -265,9 +266,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     smaller doc_id, judged on the texts as they come. Rows with the same doc_id don't precede
     one another; rows without one come after all others. Null counts as empty.
     """
-    blocks = _asked(_blocks(docs), 1, Block.ask_anchors, _ANCHOR_KEY, _answer_anchors)
-    blocks = _asked(blocks, 2, Block.ask_contexts, _CONTEXT_KEY, _answer_contexts)
-    blocks = _asked(blocks, 3, Block.ask_windows, _WINDOW_KEY, _answer_windows)
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    bits = min(MOST_RANGE_BITS, max(LEAST_RANGE_BITS, (size // RANGE_BYTES).bit_length()))
+    blocks = _asked(_blocks(docs), 1, Block.ask_anchors, _ANCHOR_KEY, _answer_anchors, bits)
+    blocks = _asked(blocks, 2, Block.ask_contexts, _CONTEXT_KEY, _answer_contexts, bits)
+    blocks = _asked(blocks, 3, Block.ask_windows, _WINDOW_KEY, _answer_windows, bits)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -139,7 +139,9 @@ def _ranges(rows: Iterator[tuple[str, int, int]]) -> Iterator[tuple[str, int, in
 
 def read_records(selected: DataFrame, folder: str) -> DataFrame:
     """The records that ``selected`` rows of the index point at, each checked against its digest."""
-    places = selected.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    places = selected.select("file", "offset", "length")
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // READ  # the rows are small, what they point at is not
+    places = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = opened(folder)

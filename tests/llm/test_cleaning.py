@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lumen.llm import decontamination, line_dedup, simhash, tables
+from lumen.llm import decontamination, line_dedup, simhash, substring_dedup, tables
 from tests.llm.test_documents import ODD, prose, table
 
 
@@ -119,3 +119,11 @@ def test_stages_keep_columns_of_any_name(spark, tmp_path):
     assert set(range(60)) - set(kept) <= {3} and all("rights" not in r.text and r.n_chars == len(r.text) for r in rows)
     copies = [i for i in kept if i >= len(texts) - 12]
     assert copies and all(prose(9, 700) in kept[i].text for i in copies)
+
+
+def test_repeats_are_found_over_any_number_of_ranges(spark, monkeypatch):
+    texts = [f"{prose(20, s)} {prose(15, 70)} {prose(20, 40 + s)}" for s in range(20)] + ODD
+    found = lambda: sorted((r.doc_id, bytes(r.kept)) for r in substring_dedup.remove_repeats(table(spark, texts)).collect())
+    few = found()
+    monkeypatch.setattr(substring_dedup, "RANGE_BYTES", 16)
+    assert found() == few
