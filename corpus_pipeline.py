@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumen.llm import decontamination, line_dedup, packing, quality_rules, simhash
 from lumen.session import work_path
+from lumen.sources.stages import discard
 from lumen.sources.tables import read_table
 
 
@@ -50,11 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The packed sequences of ``documents``. Every stage is written to the shared folder and read again."""
+    """The packed sequences of ``documents``.
+
+    Every stage is written to the shared folder and read again; it is deleted once the next is written.
+    """
     docs = read_table(spark, tables_dir, "documents")
     root = work_path(spark, "corpus", uuid.uuid4().hex)
     for number, (_, stage) in enumerate(STAGES):
         path = f"{root}/{number}"
         stage(spark, docs, tables_dir).write.parquet(path)
+        if number:
+            discard(spark, f"{root}/{number - 1}")
         docs = spark.read.parquet(path)
     return docs

@@ -27,3 +27,9 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame] |
         df = build() if callable(build) else build
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller wrote in this run and needs no more."""
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(written, True)
