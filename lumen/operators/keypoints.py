@@ -63,11 +63,16 @@ def cleaning_counts(cleaned: DataFrame) -> DataFrame:
 
 
 def write_cleaned(cleaned: DataFrame, ok_path: str, quarantine_path: str) -> None:
-    """Write ok keypoints (once each) and quarantined ones (with status and copies) as separate tables."""
+    """Write ok keypoints (once each) and quarantined ones as separate tables.
+
+    The quarantine holds what a keypoint's row held, its status and how many rows were alike;
+    the copies of a keypoint after the first have the status 'repeat'.
+    """
     cleaned.where(F.col("status") == "ok").select("item_id", "kp_id", "x", "y", "descriptor").write.mode("overwrite").parquet(ok_path)
-    cleaned.where((F.col("status") != "ok") | (F.col("copies") > 1)).select(
-        "item_id", "kp_id", "kind", "status", "copies"
-    ).write.mode("overwrite").parquet(quarantine_path)
+    columns = ["item_id", "kp_id", "x", "y", "descriptor", "kind", "status", F.col("copies").alias("rows")]
+    firsts = cleaned.where(F.col("status") != "ok").withColumn("copies", F.lit(1).cast("long"))
+    repeats = cleaned.where(F.col("copies") > 1).withColumns({"status": F.lit("repeat"), "copies": F.col("copies") - 1})
+    firsts.select(*columns).unionByName(repeats.select(*columns)).write.mode("overwrite").parquet(quarantine_path)
 
 
 def count_quantiles(keypoints: DataFrame, photos: DataFrame, frames: DataFrame, accuracy: int = 10_000) -> DataFrame:

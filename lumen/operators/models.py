@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lumen.functions.draws import uniform
 from lumen.functions.partitions import spread
+from lumen.sources.stages import path_exists
 
 MODEL_TYPES = {
     "logistic": LogisticRegressionModel,
@@ -87,11 +88,9 @@ def save_model(model: Model, labels: list[str] | None, path: str, spark: SparkSe
 def load_model(spark: SparkSession, path: str, kind: str) -> tuple[Model, list[str] | None]:
     """Load a model saved by :func:`save_model` once, with its label table."""
     model = MODEL_TYPES[kind].load(path + "/model")
-    try:
-        labels = [r["label"] for r in spark.read.parquet(path + "/labels").orderBy("label_index").collect()]
-    except Exception:
-        labels = None
-    return model, labels
+    if not path_exists(spark, path + "/labels"):
+        return model, None
+    return model, [r["label"] for r in spark.read.parquet(path + "/labels").orderBy("label_index").collect()]
 
 
 # ---------------------------------------------------------------- fitting

@@ -303,19 +303,30 @@ def gallery_pushes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bow_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled photo histograms over the shared 400-word codebook, with the 70/30 split (seed 11)."""
-    codebook, assigned = photo_words(spark, tables_dir)
-    k = codebook.count()
-    hist = kp.word_histograms(assigned, k).withColumnRenamed("item_id", "photo_id").join(photo_labels(spark, tables_dir), "photo_id")
+    """Labelled photo histograms over the shared 400-word codebook, with the 70/30 split (seed 11).
+
+    They are written once and read by every classifier.
+    """
+
+    def build() -> DataFrame:
+        codebook, assigned = photo_words(spark, tables_dir)
+        return kp.word_histograms(assigned, codebook.count()).withColumnRenamed("item_id", "photo_id").join(photo_labels(spark, tables_dir), "photo_id")
+
+    hist = materialize(spark, _model_dir(spark, tables_dir, "histograms", ["photos", "keypoints"]), build)
     return hist.withColumn("split", F.when(md.holdout(SPLIT_SEED, 0.3, "photo_id"), "test").otherwise("train"))
 
 
 def _tree_parts(spark: SparkSession, tables_dir: str):
     hist = md.as_features(bow_histograms(spark, tables_dir), "features")
-    train = hist.where(F.col("split") == "train")
-    labels = md.label_table(train)
-    model, grid = md.tune_tree(md.index_labels(train, labels), bins=100, seed=SPLIT_SEED)
-    md.save_model(model, labels, _model_dir(spark, tables_dir, "bow_tree", ["photos", "keypoints"]), spark)
+    path = _model_dir(spark, tables_dir, "bow_tree", ["photos", "keypoints"])
+    if not stage_exists(spark, path + "/grid"):
+        train = hist.where(F.col("split") == "train")
+        labels = md.label_table(train)
+        model, tried = md.tune_tree(md.index_labels(train, labels), bins=100, seed=SPLIT_SEED)
+        md.save_model(model, labels, path, spark)
+        materialize(spark, path + "/grid", spark.createDataFrame(tried, "impurity string, depth int, validation_error double"))
+    model, labels = md.load_model(spark, path, "tree")
+    grid = spark.read.parquet(path + "/grid")
     pred = md.score(model, hist.where(F.col("split") == "test"), labels)
     return pred, labels, grid
 
@@ -329,7 +340,7 @@ def bow_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bow_tree_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tried tree settings with their validation error."""
     _, _, grid = _tree_parts(spark, tables_dir)
-    return spark.createDataFrame(grid, "impurity string, depth int, validation_error double")
+    return grid
 
 
 def bow_tree_evaluation(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
