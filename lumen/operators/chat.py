@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lumen.functions.ordering import previous_in_order, with_positions, with_runs
 from lumen.functions.paths import file_stem
 
-# the parts of a webhook body the jobs use; _corrupt catches bodies that are not valid JSON
 # gallery rules in the order they are tried: (parameter, value, gallery, speech)
 GALLERY_RULES = [
     ("pathway", "roads", "pathway", "pathways are displayed"),
@@ -186,6 +185,22 @@ def image_tag_answers(parsed: DataFrame, photos: DataFrame, tags: DataFrame) ->
     return out.select("request_id", "image", "photo_id", "contains", has.alias("has_tag"), tag_list.alias("tags"))
 
 
+def unanswered_questions(parsed: DataFrame, answered: DataFrame) -> DataFrame:
+    """``question, requests, unanswered, sessions, last_at``: what was asked and at least once left without an answer.
+
+    ``answered`` holds the ``request_id`` of every request with an answer, repeats allowed. Case
+    and white space of a question don't count; requests without one are left out.
+    """
+    question = F.trim(F.regexp_replace(F.lower("query"), r"(?U)\s+", " ")).alias("question")
+    asked = parsed.select("request_id", "session_id", "received_at", question).where("question <> ''")
+    met = asked.join(answered.select("request_id", F.lit(True).alias("_answered")).distinct(), "request_id", "left")
+    open_ = F.col("_answered").isNull()
+    return met.groupBy("question").agg(
+        F.count("*").alias("requests"), F.count_if(open_).alias("unanswered"),
+        F.countDistinct(F.when(open_, F.col("session_id"))).alias("sessions"), F.max(F.when(open_, F.col("received_at"))).alias("last_at"),
+    ).where("unanswered > 0")
+
+
 # ---------------------------------------------------------------- per-session sequences
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lumen.functions.paths import label_from_path
+from lumen.operators import captioner as cr
 from lumen.operators import captions as cap
+from lumen.plans.embeddings import embedded_photos
 from lumen.session import input_fingerprint, work_path
 from lumen.sources.stages import materialize, stage_exists
 from lumen.sources.tables import read_table, table_path
@@ -199,6 +201,30 @@ def caption_batch_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cap.batch_losses(caption_training_batches(spark, tables_dir).join(labels, "caption_id"), next_token_model(spark, tables_dir))
 
 
+def captioner(spark: SparkSession, tables_dir: str) -> cr.Captioner:
+    """The captioner learned from photos with training captions, written once with its vocabulary."""
+    tables = [table_path(tables_dir, name) for name in ("photos", "bottlenecks", "captions")]
+    path = work_path(spark, "captioner", input_fingerprint(spark, tables))
+    if not stage_exists(spark, path + "/captions"):
+        dataset, vocab = caption_dataset(spark, tables_dir)
+        cr.write_captioner(embedded_photos(spark, tables_dir), dataset.where("split = 'train'"), vocab, path)
+    return cr.load_captioner(spark, path)
+
+
+def photo_auto_captions(spark: SparkSession, tables_dir: str, generator: cr.Captioner | None = None) -> DataFrame:
+    """A caption for each photo that nobody has described. Another ``generator`` may be passed."""
+    dataset, _ = caption_dataset(spark, tables_dir)
+    described = dataset.select(F.col("image_id").alias("photo_id")).distinct()
+    return (generator or captioner(spark, tables_dir))(embedded_photos(spark, tables_dir).join(described, "photo_id", "left_anti"))
+
+
+def photo_caption_quality(spark: SparkSession, tables_dir: str, generator: cr.Captioner | None = None) -> DataFrame:
+    """How many words of the captions given to test photos people used too, beside dealing the same captions at random."""
+    test = caption_dataset(spark, tables_dir)[0].where("split = 'test'")
+    asked = embedded_photos(spark, tables_dir).join(test.select(F.col("image_id").alias("photo_id")), "photo_id", "left_semi")
+    return cr.right_words((generator or captioner(spark, tables_dir))(asked), test)
+
+
 def _loaded_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_dictionary(spark, vocabulary_file(spark, tables_dir), "vocabulary")
 

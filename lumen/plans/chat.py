@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumen.functions.paths import normalize_label
 from lumen.operators import chat as ch
+from lumen.operators.photos import photo_inventory
+from lumen.plans.photos import PHOTO_INVENTORY_SQL
 from lumen.sources.tables import read_table
 
 
@@ -51,6 +54,22 @@ def image_tag_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unanswered_chat_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions that no gallery, catalog entry, tag list or photo class answered, with how often and by how many they were asked."""
+    parsed = parsed_requests(spark, tables_dir)
+    classes = photo_inventory(read_table(spark, tables_dir, "photos")).where("status = 'ok'").select("label").distinct()
+    answers = [
+        gallery_webhook_replies(spark, tables_dir),
+        tutorial_answers(spark, tables_dir).where("speech is not null"),
+        image_tag_answers(spark, tables_dir).where(F.size("tags") > 0),
+        parsed.select("request_id", normalize_label(ch.param("flowers")).alias("label")).join(classes, "label", "left_semi"),
+    ]
+    answered = answers[0].select("request_id")
+    for more in answers[1:]:
+        answered = answered.unionByName(more.select("request_id"))
+    return ch.unanswered_questions(parsed, answered)
+
+
 def approx_daily_sessions(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct sessions and requests per UTC day, estimated with HyperLogLog++ sketches."""
     raw = read_table(spark, tables_dir, "chat_requests")
@@ -135,3 +154,19 @@ SELECT request_id, image, photo_id, contains,
   CASE WHEN contains IS NULL OR photo_id IS NULL THEN NULL ELSE list_contains(tags, contains) END AS has_tag, tags
 FROM j
 """
+
+UNANSWERED_CHAT_QUESTIONS_SQL = f"""
+WITH {PARSED_CTE},
+ok AS (SELECT label FROM ({PHOTO_INVENTORY_SQL}) WHERE status = 'ok'),
+answered AS (
+  SELECT request_id FROM ({GALLERY_WEBHOOK_REPLIES_SQL})
+  UNION SELECT request_id FROM ({TUTORIAL_ANSWERS_SQL}) WHERE speech IS NOT NULL
+  UNION SELECT request_id FROM ({IMAGE_TAG_ANSWERS_SQL}) WHERE len(tags) > 0
+  UNION SELECT request_id FROM parsed
+        WHERE trim(regexp_replace(lower(parameters['flowers']), '[^a-z0-9]+', ' ', 'g')) IN (SELECT label FROM ok)),
+q AS (SELECT *, trim(regexp_replace(lower(query), '\\s+', ' ', 'g')) AS question,
+             request_id NOT IN (SELECT request_id FROM answered) AS open FROM parsed WHERE query IS NOT NULL)
+SELECT question, count(*) AS requests, count(*) FILTER (open) AS unanswered, count(DISTINCT session_id) FILTER (open) AS sessions,
+       max(received_at) FILTER (open) AT TIME ZONE 'UTC' AS last_at
+FROM q WHERE question <> '' GROUP BY question HAVING count(*) FILTER (open) > 0
+"""

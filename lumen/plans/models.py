@@ -149,17 +149,26 @@ def pixel_model_dir(spark: SparkSession, tables_dir: str) -> str:
     return _model_dir(spark, tables_dir, "pixel_mlp", ["photos"], PIXEL_SIDE, PIXEL_HOLDOUT, PIXEL_SEED)
 
 
-def _pixel_parts(spark: SparkSession, tables_dir: str):
+def pixel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photos as :func:`pixel_features` gives them, with ``held_out``: true for those not learned from."""
     feats = pixel_features(read_table(spark, tables_dir, "photos"))
-    feats = feats.withColumn("held_out", md.holdout(PIXEL_SEED, PIXEL_HOLDOUT, "photo_id"))
+    return feats.withColumn("held_out", md.holdout(PIXEL_SEED, PIXEL_HOLDOUT, "photo_id"))
+
+
+def fit_pixels(train: DataFrame, labels: list[str]):
+    """A one-hidden-layer network on the ``features`` and ``label`` of photos or uploads."""
+    return md.fit_mlp(md.as_features(md.index_labels(train, labels), "features"), PIXEL_SIDE * PIXEL_SIDE, len(labels), max_iter=50)
+
+
+def _pixel_parts(spark: SparkSession, tables_dir: str):
+    feats = pixel_rows(spark, tables_dir)
     train = feats.where(~F.col("held_out"))
     labels = md.label_table(train)
     path = pixel_model_dir(spark, tables_dir)
     if stage_exists(spark, path + "/labels"):
         model, labels = md.load_model(spark, path, "mlp")
     else:
-        model = md.fit_mlp(md.as_features(md.index_labels(train, labels), "features"), PIXEL_SIDE * PIXEL_SIDE, len(labels),
-                           max_iter=50)
+        model = fit_pixels(train, labels)
         md.save_model(model, labels, path, spark)
     held = md.as_features(feats.where(F.col("held_out")), "features")
     return md.score(model, held, labels), labels
