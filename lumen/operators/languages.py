@@ -14,7 +14,7 @@ from lumen.functions.draws import uniform
 LANGUAGES = ("en", "fr", "de", "es")
 
 #: The most texts of one origin that a model learns from.
-LEARN_FROM = 50_000
+LEARN_FROM = 10_000
 
 # letters with and without their accents
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
@@ -57,8 +57,8 @@ def _weights(texts: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     """How likely each triple is in each language, as logarithms; every origin counts alike."""
     counts = texts.select("origin", "language", "words").mapInPandas(_count, "origin string, language string, triple int, n long")
     shares: dict[str, np.ndarray] = {}
-    for r in counts.groupBy("origin", "language", "triple").agg(F.sum("n").alias("n")).toLocalIterator():
-        shares.setdefault(r["origin"], np.zeros((TRIPLES, len(languages))))[r["triple"], languages.index(r["language"])] = r["n"]
+    for r in counts.groupBy("origin", "language", "triple").agg(F.sum("n").alias("n")).toPandas().itertuples():
+        shares.setdefault(r.origin, np.zeros((TRIPLES, len(languages))))[r.triple, languages.index(r.language)] = r.n
     mixed = sum((n / np.maximum(n.sum(axis=0), 1) for n in shares.values()), np.zeros((TRIPLES, len(languages))))
     return np.log(mixed / np.maximum(mixed.sum(axis=0), 1e-9) + 1e-6)  # an origin may lack a language
 
@@ -68,7 +68,7 @@ def _finder(weights: np.ndarray, languages: tuple[str, ...]) -> Callable[[Column
     def found(words: pd.Series) -> pd.Series:
         return words.map(lambda w: languages[int(weights[_triples(w)].sum(axis=0).argmax())] if w and w.strip() else None)
 
-    return found
+    return found.asNondeterministic()  # else a filter on what it finds would run it twice
 
 
 def learn_languages(texts: DataFrame, languages: tuple[str, ...] = LANGUAGES, most: int = LEARN_FROM, rounds: int = 3) -> Callable[[Column], Column]:
