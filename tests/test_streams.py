@@ -124,3 +124,12 @@ def test_accuracy_is_the_same_in_any_arrival_order(spark, sf001):
         expected[label] = n + 1, correct + (scores[upload] == label)
     assert found == sorted((label, n, c, c / n) for label, (n, c) in expected.items()) and found
     assert sorted(tuple(r) for r in us.upload_accuracy(spark, folder).collect()) == found
+
+
+def test_streams_read_a_folder_of_part_files(spark, sf001, scratch):
+    log = spark.read.parquet(f"{sf001}/chat_requests.parquet")
+    log.repartition(3).write.parquet(f"{scratch}/chat_requests.parquet")
+    found = {tuple(r) for r in cs.hourly_intent_counts(spark, scratch).collect()}
+    assert found == {tuple(r) for r in cs.hourly_intent_counts(spark, sf001).collect()} and found
+    log.limit(1).selectExpr("'new' request_id", "session_id", "body", "received_at").select(log.columns).write.mode("append").parquet(f"{scratch}/chat_requests.parquet")
+    assert cs.hourly_intent_counts(spark, scratch).agg({"requests": "sum"}).first()[0] == sum(r[2] for r in found) + 1
