@@ -335,7 +335,7 @@ def _tree_parts(spark: SparkSession, tables_dir: str):
         md.save_model(model, labels, path, spark)
         materialize(spark, path + "/grid", spark.createDataFrame(tried, "impurity string, depth int, validation_error double"))
     model, labels = md.load_model(spark, path, "tree")
-    grid = spark.read.parquet(path + "/grid")
+    grid = spark.read.parquet(path + "/grid").orderBy(F.desc("impurity"), "depth")  # as they were tried
     pred = md.score(model, hist.where(F.col("split") == "test"), labels)
     return pred, labels, grid
 
