@@ -26,3 +26,13 @@ def test_codebook_learns_from_every_descriptor_whatever_it_starts_from(spark, mo
     monkeypatch.setattr(kp, "START_FROM", 60)
     centers = sorted(kp.fit_codebook(rows, 3))
     assert np.allclose(centers, values.reshape(3, 200, 4).mean(axis=1))
+
+
+def test_network_keeps_its_rows_in_memory_only_once(spark, monkeypatch):
+    from lumen.operators import models as md
+
+    levels = []
+    monkeypatch.setattr(md.MultilayerPerceptronClassifier, "fit", lambda self, data: levels.append(data.storageLevel))
+    rows = spark.createDataFrame([([0.0, 1.0], 0.0), ([1.0, 0.0], 1.0)], "features array<double>, label_index double")
+    md.fit_mlp(md.as_features(rows, "features"), 2, 2)
+    assert levels[0].useDisk and not levels[0].useMemory  # the optimiser holds blocks of them itself
