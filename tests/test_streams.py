@@ -133,3 +133,10 @@ def test_streams_read_a_folder_of_part_files(spark, sf001, scratch):
     assert found == {tuple(r) for r in cs.hourly_intent_counts(spark, sf001).collect()} and found
     log.limit(1).selectExpr("'new' request_id", "session_id", "body", "received_at").select(log.columns).write.mode("append").parquet(f"{scratch}/chat_requests.parquet")
     assert cs.hourly_intent_counts(spark, scratch).agg({"requests": "sum"}).first()[0] == sum(r[2] for r in found) + 1
+
+
+def test_display_streams_read_a_folder_of_part_files(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/chat_requests.parquet").repartition(2).write.parquet(f"{scratch}/chat_requests.parquet")
+    for stream in (cs.display_feed, cs.display_latest_state):
+        found = {tuple(r) for r in stream(spark, scratch).collect()}
+        assert found == {tuple(r) for r in stream(spark, sf001).collect()} and found
