@@ -36,3 +36,13 @@ def test_network_keeps_its_rows_in_memory_only_once(spark, monkeypatch):
     rows = spark.createDataFrame([([0.0, 1.0], 0.0), ([1.0, 0.0], 1.0)], "features array<double>, label_index double")
     md.fit_mlp(md.as_features(rows, "features"), 2, 2)
     assert levels[0].useDisk and not levels[0].useMemory  # the optimiser holds blocks of them itself
+
+
+def test_histograms_are_dealt_to_tasks_by_number(spark, sf001, monkeypatch):
+    from lumen.plans import models
+
+    whole = models.bow_histograms(spark, sf001)
+    monkeypatch.setattr(models, "PHOTOS_TO_A_TASK", 5)
+    dealt = models.bow_histograms(spark, sf001)
+    assert dealt.rdd.getNumPartitions() >= dealt.count() / 5 > whole.rdd.getNumPartitions()
+    assert sorted(dealt.collect()) == sorted(whole.collect())
