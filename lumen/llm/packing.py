@@ -87,8 +87,13 @@ def token_ids(text: str, path: str) -> bytes:
     """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
     known = _WORDS.get(path) or _WORDS.setdefault(path, WordIds(path))
     words = text.replace("\n", " ").split(" ")
-    known.learn(words)
-    return b"".join(map(known.__getitem__, words))
+    found = list(map(known.get, words))  # one lookup a word
+    new = [place for place, ids in enumerate(found) if ids is None]
+    if new:
+        known.learn([words[place] for place in new])
+        for place in new:
+            found[place] = known[words[place]]
+    return b"".join(found)
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
