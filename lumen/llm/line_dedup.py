@@ -84,6 +84,7 @@ def _without(hashes: np.ndarray) -> Callable[[Column], Column]:
     def rest(texts: pd.Series) -> pd.DataFrame:
         from xxhash import xxh64_intdigest
 
+        tables.remembered(__name__)
         gone, known = set(hashes.tolist()), {}
 
         def kept(line: str) -> bool:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumen.llm.tables import cut, in_arrow
+from lumen.llm.tables import cut, in_arrow, remembered
 
 LENGTH = 2048
 SEPARATOR = 0
@@ -80,12 +80,12 @@ class WordIds(dict):
                 self[word] = self[parts[1]]
 
 
-_WORDS: dict[str, WordIds] = {}
-
-
 def token_ids(text: str, path: str) -> bytes:
     """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-    known = _WORDS.get(path) or _WORDS.setdefault(path, WordIds(path))
+    held = remembered(__name__)
+    if path not in held:
+        held[path] = WordIds(path)
+    known = held[path]
     words = text.replace("\n", " ").split(" ")
     found = list(map(known.get, words))  # one lookup a word
     new = [place for place, ids in enumerate(found) if ids is None]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from lumen.session import shared_root, ship_package
 
 #: A table of at most this many values travels to every task; a larger one is shuffled.
 BROADCAST_VALUES = 1_000_000
+#: What the tasks of a step remember in a Python worker, by the step's module.
+_REMEMBERED: dict[str, dict] = {}
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -43,7 +48,24 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def remembered(step: str) -> dict:
+    """What tasks of ``step``, a module's name, have remembered in this Python worker.
+
+    Workers outlive a step by far. What other steps remembered there is dropped, or it would
+    take up the memory that this one needs.
+    """
+    for other in _REMEMBERED.keys() - {step}:
+        del _REMEMBERED[other]
+    return _REMEMBERED.setdefault(step, {})
+
+
 def in_arrow(df: DataFrame, function, schema: str) -> DataFrame:
-    """``df.mapInArrow`` with this package importable in the Python workers."""
+    """``df.mapInArrow`` with this package importable in the Python workers, which drop what earlier steps remembered."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    step = function.__module__
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered(step)
+        return function(batches)
+
+    return df.mapInArrow(run, schema)

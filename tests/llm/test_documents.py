@@ -4,12 +4,13 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lumen.llm import decontamination, html_text, line_dedup, packing, pii, quality_model, quality_rules, sharding, simhash, substring_dedup
+from lumen.llm import decontamination, html_text, line_dedup, packing, pii, quality_model, quality_rules, sharding, simhash, substring_dedup, tables
 from lumen.llm.components import components
 
 WORDS = "amber birch cedar delta ember fjord grove heron inlet jetty kelp larch maple north ocean pearl quartz river stone tidal upland vale willow yarrow".split()
@@ -230,3 +231,10 @@ def test_words_encoded_together_give_the_ids_of_the_whole_text():
         text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
         expected = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         assert packing.token_ids(text, path) == expected, text
+
+
+def test_words_are_forgotten_when_another_step_uses_the_worker(spark):
+    packing.token_ids("amber birch", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert tables.remembered(packing.__name__)
+    in_worker = tables.in_arrow(SimpleNamespace(sparkSession=spark, mapInArrow=lambda function, schema: function), iter, "")
+    assert list(in_worker([])) == [] and not tables.remembered(packing.__name__)
