@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from lumen.operators import keypoints as kp
 from lumen.operators import photos as ph
@@ -46,3 +47,12 @@ def test_histograms_are_dealt_to_tasks_by_number(spark, sf001, monkeypatch):
     dealt = models.bow_histograms(spark, sf001)
     assert dealt.rdd.getNumPartitions() >= dealt.count() / 5 > whole.rdd.getNumPartitions()
     assert sorted(dealt.collect()) == sorted(whole.collect())
+
+
+def test_small_frame_pairs_are_verified_on_all_cores(spark):
+    from lumen.operators import video as vd
+
+    rows = [("reel", pair, k, k, float(k), float(k * k), float(k + 1), float(k * k), 1.0, 9.0) for pair in range(40) for k in range(6)]
+    found = vd.verify_matches(spark.createDataFrame(rows, vd.MATCH_SCHEMA))
+    tasks = found.select("pair", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == 40 and len({r.task for r in tasks}) > 8
